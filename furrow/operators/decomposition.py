@@ -15,7 +15,7 @@ def pca_loadings(data: DataFrame, k: int, features: str = "features") -> DataFra
     sign is fixed so its largest-magnitude loading is positive.
     """
     model = PCA(k=k, inputCol=features, outputCol="_pca").fit(data)
-    pc = np.asarray(model.pc.toArray(), dtype=float)
+    pc = np.array(model.pc.toArray(), dtype=float, copy=True)
     for j in range(pc.shape[1]):
         col = pc[:, j]
         if col[int(np.argmax(np.abs(col)))] < 0:

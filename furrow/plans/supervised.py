@@ -208,6 +208,14 @@ def score_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_dense_lines(spark, saved, kept_lines(spark, data_dir, "query_lines"), run)
 
 
+def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'<vector>--<prediction>' text of the naive Bayes predictions for query_lines."""
+    saved = saved_model(spark, data_dir, "naive_bayes", "class_lines")
+    run = new_run_dir(spark, "export_predictions")
+    score_dense_lines(spark, saved, kept_lines(spark, data_dir, "query_lines"), run)
+    return dense_prediction_lines(spark.read.parquet(run + "/scored"))
+
+
 def score_svm_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 prediction for every valid sparse_query_lines line at the saved SVM's width."""
     saved = saved_model(spark, data_dir, "svm", "binary_lines")

@@ -34,6 +34,11 @@ KEY = ["file_name", "line_no"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
+def _passthrough(lines: DataFrame) -> list[str]:
+    """Columns besides key and line (such as a business day) that parsers carry along."""
+    return [c for c in lines.columns if c not in ("file_name", "line_no", "line")]
+
+
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Read a landing table (Parquet) with the columns the parsers need."""
     return spark.read.parquet(path).select("file_name", "line_no", "line")
@@ -86,7 +91,7 @@ def parse_labeled_dense(lines: DataFrame, width: int) -> DataFrame:
     fields = comma_fields(F.col("line"))
     values, reason = _dense_checks(fields, width + 1)
     return lines.select(
-        *KEY, "line",
+        *KEY, "line", *_passthrough(lines),
         values[0].alias("label"),
         F.array(*values[1:]).alias("features"),
         reason.alias("reason"),
@@ -97,7 +102,7 @@ def parse_dense(lines: DataFrame, width: int) -> DataFrame:
     """'f1,...,f<width>' lines with no label: features array<double>."""
     fields = comma_fields(F.col("line"))
     values, reason = _dense_checks(fields, width)
-    return lines.select(*KEY, "line", F.array(*values).alias("features"), reason.alias("reason"))
+    return lines.select(*KEY, "line", *_passthrough(lines), F.array(*values).alias("features"), reason.alias("reason"))
 
 
 def _entries(tokens: Column) -> tuple[Column, Column, Column]:
@@ -111,8 +116,7 @@ def _entries(tokens: Column) -> tuple[Column, Column, Column]:
 def parse_labeled_libsvm(lines: DataFrame, labels: list[float] | None = None) -> DataFrame:
     """'label i:v i:v ...' lines with 1-based, strictly increasing indices.
 
-    Returns label, indices (0-based) and values; ``size`` is added by
-    :func:`with_inferred_size`. With ``labels`` given, other labels are rejected.
+    Returns label, indices (0-based) and values; the caller adds ``size``. With ``labels`` given, other labels are rejected.
     """
     tokens = F.split(F.col("line"), " +")
     label_tok = F.get(tokens, 0)
@@ -128,7 +132,7 @@ def parse_labeled_libsvm(lines: DataFrame, labels: list[float] | None = None) ->
     if labels is not None:
         checks.insert(1, (~label.isin(*labels), "bad_label"))
     return lines.select(
-        *KEY, "line", label.alias("label"),
+        *KEY, "line", *_passthrough(lines), label.alias("label"),
         F.transform(idx, lambda i: i - 1).alias("indices"),
         val.alias("values"),
         _first_reason(*checks).alias("reason"),
@@ -139,8 +143,8 @@ def parse_sparse(lines: DataFrame, width: int | None = None) -> DataFrame:
     """Label-free 'i:v i:v ...' lines; entries may come in any order and are sorted.
 
     With ``width`` given (a model's feature count) indices above it are rejected
-    and ``size`` is that width; otherwise ``size`` is added by
-    :func:`with_inferred_size`.
+    and ``size`` is that width; otherwise the caller adds ``size`` (the
+    largest index over valid lines).
     """
     tokens = F.split(F.col("line"), " +")
     well_formed, idx, val = _entries(tokens)
@@ -153,33 +157,16 @@ def parse_sparse(lines: DataFrame, width: int | None = None) -> DataFrame:
     if width is not None:
         checks.append((F.exists(idx, lambda i: i > F.lit(width)), "index_past_width"))
     cols = [
-        *KEY, "line",
+        *KEY, "line", *_passthrough(lines),
         F.transform(ordered, lambda e: e["i"] - 1).alias("indices"),
         F.transform(ordered, lambda e: e["v"]).alias("values"),
         _first_reason(*checks).alias("reason"),
     ]
     if width is not None:
-        cols.insert(3, F.lit(width).cast("int").alias("size"))
+        cols.insert(3 + len(_passthrough(lines)), F.lit(width).cast("int").alias("size"))
     return lines.select(*cols)
 
 
-def with_inferred_size(parsed: DataFrame) -> DataFrame:
-    """Add ``size``: the largest 1-based index over all valid lines.
-
-    One global max (a single number reaches the driver); every row then carries
-    the same literal, so the width needs no join.
-    """
-    top = (
-        parsed.where(F.col("reason").isNull())
-        .agg(F.max(F.array_max("indices")).alias("m"))
-        .first()["m"]
-    )
-    size = 0 if top is None else int(top) + 1
-    cols = [c for c in parsed.columns]
-    pos = cols.index("line") + 1
-    return parsed.select(*cols[:pos], F.lit(size).cast("int").alias("size"), *cols[pos:])
-
-
 def _rating_fields(line: Column) -> tuple[Column, Column, Column, Column]:
     fields = comma_fields(line)
     user = int32_or_null(F.get(fields, 0))
@@ -198,18 +185,23 @@ def rating_reason(line: Column) -> Column:
     return _rating_fields(line)[3]
 
 
+def rating_columns(line: Column) -> tuple[Column, Column, Column, Column]:
+    """(user, item, rating, reason) expressions for a stripped rating line."""
+    return _rating_fields(line)
+
+
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """'user,item,rating' lines: 32-bit ids written as digits, numeric rating."""
     user, item, rating, reason = _rating_fields(F.col("line"))
     return lines.select(
-        *KEY, "line", user.alias("user"), item.alias("item"), rating.alias("rating"), reason.alias("reason")
+        *KEY, "line", *_passthrough(lines), user.alias("user"), item.alias("item"), rating.alias("rating"), reason.alias("reason")
     )
 
 
 def parse_baskets(lines: DataFrame) -> DataFrame:
     """Comma-separated baskets; items exactly as written. No line is rejected."""
     return lines.select(
-        *KEY, "line", comma_fields(F.col("line")).alias("items"), F.lit(None).cast("string").alias("reason")
+        *KEY, "line", *_passthrough(lines), comma_fields(F.col("line")).alias("items"), F.lit(None).cast("string").alias("reason")
     )
 
 
@@ -220,7 +212,7 @@ def parse_ids(lines: DataFrame) -> DataFrame:
         (~F.col("line").rlike(INTEGER_PATTERN), "bad_id"),
         (ident.isNull(), "id_out_of_range"),
     )
-    return lines.select(*KEY, "line", ident.alias("id"), reason.alias("reason"))
+    return lines.select(*KEY, "line", *_passthrough(lines), ident.alias("id"), reason.alias("reason"))
 
 
 def split_valid(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
