@@ -49,26 +49,27 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_quality_report(spark: SparkSession, data_dir: str, table: str = "rating_lines") -> DataFrame:
     """Per delivered file: rows, repeats, skipped, rejected and valid lines, load window.
 
-    Two aggregations: one over (file_name, line_no, line) that counts
-    deliveries per source line, one per file over those (map-side combined, so
-    a file with a large share of the rows does not load one task).
+    Each delivery gets a status code (0 skipped, 1 rejected, 2 valid); a
+    source line takes the best code among its deliveries, so a line delivered
+    once unreadable and once readable counts as readable. Both aggregations
+    keep fixed-width buffers (hash aggregation, map-side combined), so a file
+    holding a large share of the rows does not overload one task.
     """
-    raw = spark.read.parquet(table_path(data_dir, table))
-    per_line = raw.groupBy("file_name", "line_no", "line").agg(
-        F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
-    )
+    raw = spark.read.parquet(table_path(data_dir, table)).select("file_name", "line_no", "line", "loaded_at")
     stripped = L.strip(F.col("line"))
-    skipped = L.is_skipped(stripped)
-    checked = per_line.select(
-        "file_name", "line_no", "n", "first", "last", skipped.alias("skipped"),
-        L.rating_reason(stripped).alias("reason"),
+    code = (F.when(L.is_skipped(stripped), F.lit(0))
+            .when(L.rating_reason(stripped).isNotNull(), F.lit(1))
+            .otherwise(F.lit(2)))
+    per_line = raw.groupBy("file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"),
+        F.max(code).alias("code"),
     )
-    return checked.groupBy("file_name").agg(
+    return per_line.groupBy("file_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("repeats"),
-        F.count(F.when(F.col("skipped"), 1)).cast("bigint").alias("skipped"),
-        F.count(F.when(~F.col("skipped") & F.col("reason").isNotNull(), 1)).cast("bigint").alias("rejected"),
-        F.count(F.when(~F.col("skipped") & F.col("reason").isNull(), 1)).cast("bigint").alias("valid"),
+        F.count(F.when(F.col("code") == 0, 1)).cast("bigint").alias("skipped"),
+        F.count(F.when(F.col("code") == 1, 1)).cast("bigint").alias("rejected"),
+        F.count(F.when(F.col("code") == 2, 1)).cast("bigint").alias("valid"),
         F.min("first").alias("first_loaded"),
         F.max("last").alias("last_loaded"),
     )
