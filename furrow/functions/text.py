@@ -17,13 +17,32 @@ CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 # A decimal or scientific number: optional sign, digits with an optional point
 # (or a point and digits), optional exponent. NaN, infinities, hex floats and
 # type suffixes such as "1d" are not numbers here.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_BODY = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = "^" + NUMBER_BODY + "$"
 
 # An integer written as an optional sign and digits, nothing else.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 # One sparse entry "i:v" with a 1-based integer index and a numeric value.
-ENTRY_PATTERN = r"^[0-9]+:[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+ENTRY_PATTERN = "^[0-9]+:" + NUMBER_BODY + "$"
+
+# White space allowed around a numeric field (the stripped set).
+FIELD_SPACE = r"[\x00-\x20]*"
+
+
+def numeric_fields_pattern(count: int) -> str:
+    """A whole line of ``count`` comma-separated numbers, white space allowed around each.
+
+    The pattern is unambiguous (a fraction must start with '.', space is
+    never part of a number), so a failing match never backtracks badly.
+    """
+    field = FIELD_SPACE + "(?:" + NUMBER_BODY + ")" + FIELD_SPACE
+    return "^" + field + ("(?:," + field + "){" + str(count - 1) + "}" if count > 1 else "") + "$"
+
+
+def comma_body(stripped: Column) -> Column:
+    """The stripped line without trailing commas (trailing empty fields dropped)."""
+    return F.rtrim(stripped, F.lit(","))
 
 
 def strip(col: Column) -> Column:

@@ -23,10 +23,12 @@ from furrow.functions.text import (
     ENTRY_PATTERN,
     INTEGER_PATTERN,
     NUMBER_PATTERN,
+    comma_body,
     comma_fields,
     int32_or_null,
     is_skipped,
     number_or_null,
+    numeric_fields_pattern,
     strip,
 )
 
@@ -68,41 +70,46 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def _dense_checks(fields: Column, expected: int) -> tuple[list[Column], Column]:
-    """Per-position doubles and the rejection reason for a comma-separated line."""
-    n = F.size(fields)
-    values = [number_or_null(F.get(fields, i)) for i in range(expected)]
-    any_empty = F.lit(False)
-    any_bad = F.lit(False)
-    for i in range(expected):
-        f = strip(F.get(fields, i))
-        any_empty = any_empty | (f == "")
-        any_bad = any_bad | ~f.rlike(NUMBER_PATTERN)
-    reason = _first_reason(
-        (n != F.lit(expected), "field_count"),
-        (any_empty, "empty_field"),
-        (any_bad, "bad_number"),
+def _parse_fields(lines: DataFrame, expected: int, keep: list[str]) -> DataFrame:
+    """Stage a comma-separated line into an array of doubles and a rejection reason.
+
+    A valid line matches one anchored pattern for the whole line and is then
+    split and cast as an array; the per-field checks that name the reason run
+    only for lines that fail. This keeps the expression small (one regex, one
+    split, one cast) however wide the line is.
+    """
+    body = comma_body(F.col("line"))
+    staged = lines.select(*keep, body.alias("_b"))
+    staged = staged.select(
+        *keep, "_b",
+        F.col("_b").rlike(numeric_fields_pattern(expected)).alias("_ok"),
+        F.when(F.col("_b") == "", F.array().cast("array<string>")).otherwise(F.split("_b", ",", -1)).alias("_f"),
     )
-    return values, reason
+    values = F.when(F.col("_ok"), F.col("_f").try_cast("array<double>"))
+    staged = staged.select(*keep, "_f", values.alias("_v"))
+    reason = (
+        F.when(F.col("_v").isNotNull() & ~F.exists("_v", lambda x: x.isNull()), F.lit(None).cast("string"))
+        .when(F.size("_f") != F.lit(expected), F.lit("field_count"))
+        .when(F.exists("_f", lambda x: strip(x) == ""), F.lit("empty_field"))
+        .otherwise(F.lit("bad_number"))
+    )
+    return staged.select(*keep, "_v", reason.alias("reason"))
 
 
 def parse_labeled_dense(lines: DataFrame, width: int) -> DataFrame:
     """'label,f1,...,f<width>' lines: label double, features array<double>."""
-    fields = comma_fields(F.col("line"))
-    values, reason = _dense_checks(fields, width + 1)
-    return lines.select(
-        *KEY, "line", *_passthrough(lines),
-        values[0].alias("label"),
-        F.array(*values[1:]).alias("features"),
-        reason.alias("reason"),
+    keep = [*KEY, "line", *_passthrough(lines)]
+    staged = _parse_fields(lines, width + 1, keep)
+    return staged.select(
+        *keep, F.get(F.col("_v"), 0).alias("label"), F.slice("_v", 2, width).alias("features"), "reason",
     )
 
 
 def parse_dense(lines: DataFrame, width: int) -> DataFrame:
     """'f1,...,f<width>' lines with no label: features array<double>."""
-    fields = comma_fields(F.col("line"))
-    values, reason = _dense_checks(fields, width)
-    return lines.select(*KEY, "line", *_passthrough(lines), F.array(*values).alias("features"), reason.alias("reason"))
+    keep = [*KEY, "line", *_passthrough(lines)]
+    staged = _parse_fields(lines, width, keep)
+    return staged.select(*keep, F.col("_v").alias("features"), "reason")
 
 
 def _entries(tokens: Column) -> tuple[Column, Column, Column]:
@@ -192,10 +199,20 @@ def rating_columns(line: Column) -> tuple[Column, Column, Column, Column]:
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """'user,item,rating' lines: 32-bit ids written as digits, numeric rating."""
-    user, item, rating, reason = _rating_fields(F.col("line"))
-    return lines.select(
-        *KEY, "line", *_passthrough(lines), user.alias("user"), item.alias("item"), rating.alias("rating"), reason.alias("reason")
+    keep = [*KEY, "line", *_passthrough(lines)]
+    split = lines.select(*keep, comma_fields(F.col("line")).alias("_f"))
+    typed = split.select(
+        *keep, F.size("_f").alias("_n"),
+        int32_or_null(F.get(F.col("_f"), 0)).alias("user"),
+        int32_or_null(F.get(F.col("_f"), 1)).alias("item"),
+        number_or_null(F.get(F.col("_f"), 2)).alias("rating"),
+    )
+    reason = _first_reason(
+        (F.col("_n") != 3, "field_count"),
+        (F.col("user").isNull() | F.col("item").isNull(), "bad_id"),
+        (F.col("rating").isNull(), "bad_rating"),
     )
+    return typed.select(*keep, "user", "item", "rating", reason.alias("reason"))
 
 
 def parse_baskets(lines: DataFrame) -> DataFrame:
