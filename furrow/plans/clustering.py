@@ -139,9 +139,10 @@ def sparse_kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
 
 
 def embedding_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of ``embeddings`` with a full 64-value embedding, as array<double>."""
+    """Rows of ``embeddings`` with a full 64-value embedding (no null or NaN), as array<double>."""
     emb = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
-    return emb.where(F.size("embedding") == EMBEDDING_WIDTH).select(
+    full = (F.size("embedding") == EMBEDDING_WIDTH) & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x))
+    return emb.where(full).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("features")
     )
 
