@@ -56,11 +56,12 @@ def line_quality_report(spark: SparkSession, data_dir: str, table: str = "rating
     holding a large share of the rows does not overload one task.
     """
     raw = spark.read.parquet(table_path(data_dir, table)).select("file_name", "line_no", "line", "loaded_at")
-    stripped = L.strip(F.col("line"))
-    code = (F.when(L.is_skipped(stripped), F.lit(0))
-            .when(L.rating_reason(stripped).isNotNull(), F.lit(1))
+    stripped = raw.select("file_name", "line_no", L.strip(F.col("line")).alias("line"), "loaded_at")
+    parsed = L.parse_ratings(stripped)
+    code = (F.when(L.is_skipped(F.col("line")), F.lit(0))
+            .when(F.col("reason").isNotNull(), F.lit(1))
             .otherwise(F.lit(2)))
-    per_line = raw.groupBy("file_name", "line_no").agg(
+    per_line = parsed.groupBy("file_name", "line_no").agg(
         F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"),
         F.max(code).alias("code"),
     )

@@ -40,3 +40,15 @@ def input_key(*paths: str) -> str:
 
 def models_root(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/models"
+
+
+def materialize(df, label: str = "table"):
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan a single
+    time (an un-cached checkpoint runs it twice: once to count, once to save).
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "materialized") + "/" + label
+    df.write.parquet(path)
+    return spark.read.parquet(path)
