@@ -22,11 +22,16 @@ from furrow.operators.models import SavedModel
 SEED = 11
 
 
-def train_logistic(train: DataFrame, num_classes: int = 2, max_iter: int = 100) -> SavedModel:
-    """Logistic regression without intercept or penalty (binomial for two classes)."""
+def train_logistic(train: DataFrame, num_classes: int = 2, max_iter: int = 100, tol: float = 1e-4) -> SavedModel:
+    """Logistic regression by L-BFGS without intercept or penalty (binomial for two classes).
+
+    At most 100 iterations with convergence tolerance 1e-4, the settings of the
+    RDD-based L-BFGS trainer the toolkit used.
+    """
     family = "binomial" if num_classes <= 2 else "multinomial"
     model = LogisticRegression(
-        family=family, fitIntercept=False, regParam=0.0, elasticNetParam=0.0, maxIter=max_iter, threshold=0.5
+        family=family, fitIntercept=False, regParam=0.0, elasticNetParam=0.0, maxIter=max_iter, tol=tol,
+        threshold=0.5,
     ).fit(train)
     return SavedModel("logistic", model, model.numFeatures)
 
