@@ -31,12 +31,15 @@ def accuracy(scored: DataFrame, label: str = "label", prediction: str = "predict
     )
 
 
-def binary_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+def binary_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction",
+                   pr_starts_at_one: bool = False) -> DataFrame:
     """Areas under ROC and PR curves of hard 0/1 predictions.
 
     With recall R, precision P, false-positive rate F and positive share q:
     ROC = (1 + R - F) / 2 and PR = R*P + (1 - R)*(P + q)/2, where P is q when
     nothing is predicted positive. Both are null when labels have one class.
+    ``pr_starts_at_one`` starts the PR curve at (0, 1) instead, as older
+    Spark releases did, which adds R*(1 - P)/2.
     """
     y, p = F.col(label) == 1.0, F.col(prediction) == 1.0
     agg = scored.agg(
@@ -51,7 +54,10 @@ def binary_metrics(scored: DataFrame, label: str = "label", prediction: str = "p
     q = F.try_divide(tp + fn, n)
     prec = F.when(tp + fp > 0, F.try_divide(tp, tp + fp)).otherwise(q)
     roc = F.when(both, (F.lit(1.0) + r - fpr) / 2)
-    pr = F.when(both, r * prec + (F.lit(1.0) - r) * (prec + q) / 2)
+    pr = r * prec + (F.lit(1.0) - r) * (prec + q) / 2
+    if pr_starts_at_one:
+        pr = pr + r * (F.lit(1.0) - prec) / 2
+    pr = F.when(both, pr)
     return _rows(agg, [("roc_area", roc), ("pr_area", pr)], F.col("n"))
 
 

@@ -44,13 +44,15 @@ def train_svm(train: DataFrame, max_iter: int = 100, reg_param: float = 0.01) ->
     return SavedModel("svm", model, model.numFeatures)
 
 
-def train_naive_bayes(train: DataFrame, smoothing: float = 1.0) -> SavedModel:
+def train_naive_bayes(train: DataFrame, smoothing: float = 1.0, labels: list[float] | None = None) -> SavedModel:
     """Multinomial naive Bayes; keeps the sorted label values to map predictions back.
 
     Priors are (n_c + s) / (n + K s) and likelihoods (sum_cj + s) / (sum_c + d s)
-    over the K labels present in ``train``.
+    over the K labels present in ``train`` (pass ``labels`` when already known).
     """
-    labels = sorted(r["label"] for r in train.select("label").distinct().collect())
+    if labels is None:
+        labels = [r["label"] for r in train.select("label").distinct().collect()]
+    labels = sorted(labels)
     model = NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(train)
     return SavedModel("naive_bayes", model, model.numFeatures, labels)
 

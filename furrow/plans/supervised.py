@@ -57,18 +57,21 @@ def labeled_sparse(spark: SparkSession, data_dir: str, table: str, run: str,
 def fit_and_report(
     spark: SparkSession,
     data: DataFrame,
-    trainer: Callable[[DataFrame], SavedModel],
+    trainer: Callable[[DataFrame, list[float]], SavedModel],
     report: Callable[[DataFrame], DataFrame],
     inputs: tuple[str, ...],
 ) -> tuple[DataFrame, SavedModel]:
     """Fit on train rows, save, reload, and report metrics on test rows.
 
+    ``trainer`` gets the train rows and the label values present in them.
     Returns metric rows (metric, value, n_train, n_test) and the reloaded model.
     """
     train = data.where(~F.col("test"))
     test = data.where(F.col("test"))
-    n_train = train.count()
-    saved = trainer(train)
+    # one small aggregate gives the train size and the label values (K rows)
+    per_label = train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()
+    n_train = sum(r["n"] for r in per_label)
+    saved = trainer(train, [r["label"] for r in per_label])
     store = ModelStore(spark)
     path = store.save(saved, inputs)
     reloaded = load_model(spark, path, (saved.kind,))
@@ -96,7 +99,7 @@ def build_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial logistic regression on class_lines; holdout precision and recall."""
     run = new_run_dir(spark, "build_logistic_model")
     data = labeled_dense(spark, data_dir, "class_lines", CLASS_WIDTH, run)
-    rows, _ = fit_and_report(spark, data, lambda d: S.train_logistic(d, NUM_CLASSES),
+    rows, _ = fit_and_report(spark, data, lambda d, _: S.train_logistic(d, NUM_CLASSES),
                              M.multiclass_metrics, _class_inputs(data_dir))
     return rows
 
@@ -105,7 +108,7 @@ def build_logistic_binary_model(spark: SparkSession, data_dir: str) -> DataFrame
     """Binary logistic regression on LibSVM binary_lines; holdout ROC and PR areas."""
     run = new_run_dir(spark, "build_logistic_binary_model")
     data = labeled_sparse(spark, data_dir, "binary_lines", run)
-    rows, _ = fit_and_report(spark, data, lambda d: S.train_logistic(d, 2), M.binary_metrics,
+    rows, _ = fit_and_report(spark, data, lambda d, _: S.train_logistic(d, 2), M.binary_metrics,
                              _binary_inputs(data_dir))
     return rows
 
@@ -114,7 +117,8 @@ def build_svm_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM on LibSVM binary_lines; holdout ROC and PR areas."""
     run = new_run_dir(spark, "build_svm_model")
     data = labeled_sparse(spark, data_dir, "binary_lines", run)
-    rows, _ = fit_and_report(spark, data, S.train_svm, M.binary_metrics, _binary_inputs(data_dir))
+    rows, _ = fit_and_report(spark, data, lambda d, _: S.train_svm(d), M.binary_metrics,
+                             _binary_inputs(data_dir))
     return rows
 
 
@@ -122,7 +126,8 @@ def build_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1) on class_lines; holdout precision and recall."""
     run = new_run_dir(spark, "build_naive_bayes_model")
     data = labeled_dense(spark, data_dir, "class_lines", CLASS_WIDTH, run)
-    rows, _ = fit_and_report(spark, data, S.train_naive_bayes, M.multiclass_metrics, _class_inputs(data_dir))
+    rows, _ = fit_and_report(spark, data, lambda d, labels: S.train_naive_bayes(d, labels=labels),
+                             M.multiclass_metrics, _class_inputs(data_dir))
     return rows
 
 
@@ -130,7 +135,7 @@ def build_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """17-tree forest on class_lines; holdout precision and recall by hard vote."""
     run = new_run_dir(spark, "build_forest_classifier")
     data = labeled_dense(spark, data_dir, "class_lines", CLASS_WIDTH, run)
-    rows, _ = fit_and_report(spark, data, S.train_forest_classifier, M.multiclass_metrics,
+    rows, _ = fit_and_report(spark, data, lambda d, _: S.train_forest_classifier(d), M.multiclass_metrics,
                              _class_inputs(data_dir))
     return rows
 
@@ -139,7 +144,7 @@ def build_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-tree forest regressor on value_lines; holdout MAE, MSE, RMSE and R^2."""
     run = new_run_dir(spark, "build_forest_regressor")
     data = labeled_dense(spark, data_dir, "value_lines", VALUE_WIDTH, run)
-    rows, _ = fit_and_report(spark, data, S.train_forest_regressor, M.regression_metrics,
+    rows, _ = fit_and_report(spark, data, lambda d, _: S.train_forest_regressor(d), M.regression_metrics,
                              _value_inputs(data_dir))
     return rows
 

@@ -19,6 +19,13 @@ def test_binary_metrics_from_confusion_counts(spark):
     assert math.isclose(got["pr_area"], 0.766667, abs_tol=1e-6)
 
 
+def test_binary_metrics_with_the_older_pr_start(spark):
+    data = [(1.0, 1.0)] * 4 + [(0.0, 1.0)] + [(1.0, 0.0)] * 2 + [(0.0, 0.0)] * 3
+    scored = spark.createDataFrame(data, "label double, prediction double")
+    got = rows(M.binary_metrics(scored, pr_starts_at_one=True))
+    assert math.isclose(got["pr_area"], 0.833333, abs_tol=1e-6)
+
+
 def test_binary_metrics_edge_cases(spark):
     none_positive = [(1.0, 0.0), (0.0, 0.0), (0.0, 0.0), (1.0, 0.0)]
     got = rows(M.binary_metrics(spark.createDataFrame(none_positive, "label double, prediction double")))
