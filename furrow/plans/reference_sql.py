@@ -152,6 +152,42 @@ SCORE_NAIVE_BAYES_MODEL_SQL = "WITH " + labeled_dense_cte("class_lines", 12) + "
 SELECT file_name, line_no, first(label ORDER BY score DESC, label ASC) AS prediction
 FROM post GROUP BY file_name, line_no"""
 
+def _sparse_entries(table: str, labelled: bool) -> str:
+    """CTE 'sp' of parsed entry lists: label (if any), raw tokens, 1-based indices, values."""
+    tokens = "t[2:]" if labelled else "t"
+    label = "t[1] AS lab," if labelled else ""
+    return kept_cte(table) + f""", tok AS (
+  SELECT file_name, line_no, string_split_regex(line, ' +') AS t FROM src
+), sp AS (
+  SELECT file_name, line_no, {label} {tokens} AS entries,
+         list_transform({tokens}, lambda x: TRY_CAST(split_part(x, ':', 1) AS INTEGER)) AS idx,
+         list_transform({tokens}, lambda x: TRY_CAST(split_part(x, ':', 2) AS DOUBLE)) AS vals
+  FROM tok
+), ok AS (
+  SELECT * FROM sp
+  WHERE list_bool_and(list_transform(entries, lambda x: regexp_full_match(x, '[0-9]+:' || {NUMBER_SQL})))
+    AND NOT list_bool_or(list_transform(idx, lambda i: i IS NULL OR i < 1))
+)"""
+
+
+# Label, width and 0-based entries of every valid LibSVM line of binary_lines.
+LOAD_LABELED_LIBSVM_SQL = "WITH " + _sparse_entries("binary_lines", True) + f"""
+, v AS (
+  SELECT * FROM ok WHERE regexp_full_match(lab, {NUMBER_SQL}) AND list_sort(list_distinct(idx)) = idx
+)
+SELECT file_name, line_no, TRY_CAST(lab AS DOUBLE) AS label,
+       (SELECT max(list_max(idx)) FROM v)::INTEGER AS size,
+       list_transform(idx, lambda i: i - 1) AS indices, vals AS "values"
+FROM v"""
+
+# Inferred width and sorted 0-based entries of every valid sparse line of sparse_query_lines.
+LOAD_SPARSE_SQL = "WITH " + _sparse_entries("sparse_query_lines", False) + """
+, v AS (SELECT * FROM ok WHERE len(list_distinct(idx)) = len(idx))
+SELECT file_name, line_no, (SELECT max(list_max(idx)) FROM v)::INTEGER AS size,
+       list_transform(list_sort(idx), lambda i: i - 1) AS indices,
+       list_transform(list_grade_up(idx), lambda p: vals[p]) AS "values"
+FROM v"""
+
 # Frequent brand sets of every size by a recursive walk over each order's brands.
 # An order whose matched parts have no brand is an empty basket: it counts in the total only.
 BRAND_ITEMSETS_SQL = """
