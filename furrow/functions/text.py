@@ -1,4 +1,4 @@
-"""Column expressions for reading and writing the toolkit's text line formats.
+"""Column expressions for reading and writing furrow's text line formats.
 
 Everything here builds plain Spark SQL expressions, so parsing stays inside the
 JVM (whole-stage code generation where Spark allows it) and never calls back

@@ -1,6 +1,6 @@
-"""Supervised models with the toolkit's fixed settings, and their predictions.
+"""Supervised models with furrow's fixed settings, and their predictions.
 
-Training is ``pyspark.ml``. Prediction keeps the toolkit's semantics where
+Training is ``pyspark.ml``. Prediction keeps furrow's semantics where
 ``pyspark.ml`` differs:
 
 * naive Bayes predicts the original label value, not Spark's class index;
@@ -25,8 +25,8 @@ SEED = 11
 def train_logistic(train: DataFrame, num_classes: int = 2, max_iter: int = 100, tol: float = 1e-4) -> SavedModel:
     """Logistic regression by L-BFGS without intercept or penalty (binomial for two classes).
 
-    At most 100 iterations with convergence tolerance 1e-4, the settings of the
-    RDD-based L-BFGS trainer the toolkit used.
+    At most 100 iterations with convergence tolerance 1e-4 (the classic L-BFGS
+    settings for this model).
     """
     family = "binomial" if num_classes <= 2 else "multinomial"
     model = LogisticRegression(
@@ -97,7 +97,7 @@ def hard_vote(votes: list[Column], num_classes: int) -> Column:
 
 
 def predict(saved: SavedModel, df: DataFrame, out: str = "prediction", features: str = "features") -> DataFrame:
-    """Add ``out`` to ``df`` (which has a ``features`` vector column) with the toolkit's semantics."""
+    """Add ``out`` to ``df`` (which has a ``features`` vector column) with furrow's semantics."""
     kind, model = saved.kind, saved.model
     if kind == "naive_bayes":
         scored = _plain_transform(model, df, "_index", features)

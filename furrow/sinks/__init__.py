@@ -1 +1 @@
-"""Sinks: text exports in the toolkit's line formats."""
+"""Sinks: text exports in furrow's line formats."""

@@ -1,8 +1,8 @@
-"""Text exports in the toolkit's line formats.
+"""Text exports in furrow's line formats.
 
 Each ``*_lines`` function builds the text column (so it can be checked or
 joined back by key) and each ``write_*`` writes it with ``DataFrame.write.text``,
-failing if the folder exists, as the command-line jobs did.
+failing if the folder exists, so a rerun never mixes with old output.
 """
 
 from __future__ import annotations
