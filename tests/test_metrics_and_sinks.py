@@ -75,3 +75,17 @@ def test_recommendation_and_itemset_text(spark):
     assert K.recommendation_lines(recs, "user", "item").first()["text"] == "7--10:2.0,20:1.5"
     its = spark.createDataFrame([(["a", "b"], 3, 1)], "items array<string>, freq bigint, rank int")
     assert K.itemset_lines(its).first()["text"] == "[a,b]: 3"
+
+
+def test_single_text_file_keeps_rank_order(spark, scratch):
+    import glob
+
+    its = spark.createDataFrame([([f"i{k:03d}"], 1000 - k, k + 1) for k in range(300)],
+                                "items array<string>, freq bigint, rank int").repartition(5)
+    path = scratch + "/itemsets"
+    K.write_single_text_file(K.itemset_lines(its), path, "rank")
+    local = path[len("file:"):] if path.startswith("file:") else path
+    files = glob.glob(local + "/part-*")
+    assert len(files) == 1
+    lines = open(files[0]).read().splitlines()
+    assert lines[0] == "[i000]: 1000" and lines[-1] == "[i299]: 701" and len(lines) == 300

@@ -115,3 +115,24 @@ def test_holdout_bucket_is_stable(spark, seed_key, expected):
 
     want = int(hashlib.md5(b"11:a:1").hexdigest()[:8], 16) % 100
     assert a == b == want
+
+
+def test_line_quality_report_counts_each_source_line_once(spark, scratch):
+    """A line delivered unreadable and later readable counts once, as readable."""
+    import datetime as dt
+
+    from furrow.plans.ingest import line_quality_report
+
+    t = dt.datetime(2026, 11, 1)
+    rows = [
+        ("r/2026-10-01/a.csv", 1, "1,2,3.0", t), ("r/2026-10-01/a.csv", 1, "1,2,3.0", t),
+        ("r/2026-10-01/a.csv", 2, None, t), ("r/2026-10-01/a.csv", 2, "2,3,4", t + dt.timedelta(days=3)),
+        ("r/2026-10-01/a.csv", 3, "  # note", t), ("r/2026-10-01/a.csv", 4, "user,item,rating", t),
+        ("r/2026-10-01/a.csv", 5, "\t", t),
+    ]
+    path = scratch + "/rating_lines.parquet"
+    spark.createDataFrame(rows, "file_name string, line_no int, line string, loaded_at timestamp") \
+        .write.parquet(path)
+    got = line_quality_report(spark, scratch).first().asDict()
+    assert (got["rows"], got["repeats"], got["skipped"], got["rejected"], got["valid"]) == (7, 2, 2, 1, 2)
+    assert got["first_loaded"] == t and got["last_loaded"] == t + dt.timedelta(days=3)
