@@ -17,12 +17,18 @@ ROOT_NAME = "furrow"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir`` (read from the session)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for job outputs, read from the session.
+
+    ``spark.checkpoint.dir`` first (the cluster's shared scratch folder), else
+    the SparkContext's checkpoint dir, else the SQL warehouse folder, which is
+    the cluster's table storage.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        root = warehouse.rstrip("/") + "/_furrow_work"
     return root.rstrip("/") + "/" + ROOT_NAME
 
 
