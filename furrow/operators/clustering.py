@@ -31,29 +31,36 @@ def ordered_centers(model) -> list[list[float]]:
 
 
 def squared_distance(values: Column, center: list[float]) -> Column:
-    """sum_j (x_j - c_j)^2 for a fixed-width array<double> and a literal centre."""
-    total = None
-    for j, c in enumerate(center):
-        d = F.get(values, j) - F.lit(float(c))
-        total = d * d if total is None else total + d * d
-    return total
+    """sum_j (x_j - c_j)^2 for an array<double> and a literal centre, summed in index order.
+
+    Written with array functions so the plan stays small however wide the
+    vectors are (an unrolled sum of 64 terms per centre made code generation
+    the dominant cost).
+    """
+    c = F.array(*[F.lit(float(x)) for x in center])
+    diffs = F.zip_with(values, c, lambda x, m: (x - m) * (x - m))
+    return F.aggregate(diffs, F.lit(0.0).cast("double"), lambda acc, y: acc + y)
 
 
-def first_minimum(scores: list[Column]) -> tuple[Column, Column]:
-    """(index of the smallest score, ties to the lowest index; the smallest score)."""
-    best = F.least(*scores) if len(scores) > 1 else scores[0]
-    idx = F.when(scores[0] == best, F.lit(0))
-    for i, s in enumerate(scores[1:], start=1):
-        idx = idx.when(s == best, F.lit(i))
-    return idx.otherwise(F.lit(None)).cast("int"), best
+def add_first_minimum(df: DataFrame, scores: list[Column], index: str, best: str | None = None) -> DataFrame:
+    """Add ``index``: position of the smallest score (ties to the lowest), and optionally ``best``.
+
+    The scores are computed once into an array column, then reduced in a
+    later projection, so each score expression appears once in the plan
+    whatever the number of candidates.
+    """
+    staged = df.withColumn("_scores", F.array(*scores))
+    staged = staged.withColumn("_best", F.array_min("_scores"))
+    out = staged.withColumn(index, (F.array_position("_scores", F.col("_best")) - 1).cast("int"))
+    if best:
+        out = out.withColumn(best, F.col("_best"))
+    return out.drop("_scores", "_best")
 
 
 def assign_nearest(df: DataFrame, centers: list[list[float]], values: str = "features",
                    cluster: str = "cluster", distance: str | None = "distance") -> DataFrame:
     """Add the 0-based nearest centre (ties to the lower number) and its squared distance."""
-    idx, best = first_minimum([squared_distance(F.col(values), c) for c in centers])
-    out = df.withColumn(cluster, idx)
-    return out.withColumn(distance, best) if distance else out
+    return add_first_minimum(df, [squared_distance(F.col(values), c) for c in centers], cluster, distance)
 
 
 def cluster_report(points: DataFrame, centers: list[list[float]], values: str = "features") -> DataFrame:
@@ -76,8 +83,8 @@ def cluster_report(points: DataFrame, centers: list[list[float]], values: str =
 
 def kmeans_cost(points: DataFrame, centers: list[list[float]], values: str = "features") -> DataFrame:
     """One row: the sum of squared distances to the nearest centre, and n."""
-    _, best = first_minimum([squared_distance(F.col(values), c) for c in centers])
-    return points.agg(F.sum(best).alias("cost"), F.count(F.lit(1)).cast("bigint").alias("n"))
+    assigned = assign_nearest(points, centers, values, "_cluster", "_distance")
+    return assigned.agg(F.sum("_distance").alias("cost"), F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
 def train_gmm(data: DataFrame, k: int, max_iter: int = 100, tol: float = 0.01, seed: int = SEED,
@@ -132,8 +139,7 @@ def assign_component(df: DataFrame, components, values: str = "features", out: s
     space are still assigned to the truly most probable component.
     """
     scores = [-log_weighted_density(F.col(values), w, m, c) for w, m, c in components]
-    idx, _ = first_minimum(scores)
-    return df.withColumn(out, idx)
+    return add_first_minimum(df, scores, out)
 
 
 def mixture_report(spark, components) -> DataFrame:
