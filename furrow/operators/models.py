@@ -17,6 +17,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import (
     LinearSVCModel,
     LogisticRegressionModel,
@@ -106,7 +107,7 @@ class ModelStore:
         base = self._dir(kind, inputs)
         try:
             idx = self.spark.read.parquet(base + "/_index")
-        except Exception:  # no model saved yet for this input
+        except AnalysisException:  # no model saved yet for this input
             return None
         row = idx.orderBy(F.col("saved_at").desc()).first()
         return None if row is None else row["path"]

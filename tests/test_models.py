@@ -171,3 +171,22 @@ def test_als_rank_one_recommendations(spark):
     rmse = math.sqrt(scored.select(F.avg((F.col("score") - F.col("rating")) ** 2)).first()[0])
     spread = math.sqrt(ratings.select(F.var_pop("rating")).first()[0])
     assert rmse < 0.25 * spread  # far better than predicting the mean rating
+
+
+def test_saved_model_round_trip_and_kind_check(spark, scratch):
+    from furrow.operators.models import ModelStore, load_model
+
+    rows = [(0.0, [3.0, 0.0]), (0.0, [2.0, 1.0]), (1.0, [0.0, 4.0]), (1.0, [1.0, 3.0])]
+    data = vec_df(spark, rows)
+    saved = S.train_naive_bayes(data)
+    store = ModelStore(spark, scratch + "/models")
+    assert store.latest("naive_bayes", ("in",)) is None
+    path = store.save(saved, ("in",))
+    assert store.latest("naive_bayes", ("in",)) == path
+    back = load_model(spark, path, ("naive_bayes",))
+    assert back.num_features == 2 and back.labels == [0.0, 1.0]
+    before = [r["prediction"] for r in S.predict(saved, data).collect()]
+    after = [r["prediction"] for r in S.predict(back, data).collect()]
+    assert before == after
+    with pytest.raises(ValueError):
+        load_model(spark, path, ("svm",))
