@@ -45,6 +45,10 @@ MODEL_CLASSES = {
 
 CLASSIFIERS = ("logistic", "svm", "naive_bayes", "forest_classifier")
 
+# Part of the store key: bump when the fixed training settings change, so a
+# model fitted under older settings is not picked up as the latest one.
+STORE_VERSION = "2"
+
 
 @dataclass
 class SavedModel:
@@ -91,7 +95,7 @@ class ModelStore:
         self.root = root or models_root(spark)
 
     def _dir(self, kind: str, inputs: tuple[str, ...]) -> str:
-        return f"{self.root}/{kind}/{input_key(*inputs)}"
+        return f"{self.root}/{kind}/{input_key(STORE_VERSION, *inputs)}"
 
     def save(self, saved: SavedModel, inputs: tuple[str, ...]) -> str:
         base = self._dir(saved.kind, inputs)

@@ -89,3 +89,19 @@ def test_single_text_file_keeps_rank_order(spark, scratch):
     assert len(files) == 1
     lines = open(files[0]).read().splitlines()
     assert lines[0] == "[i000]: 1000" and lines[-1] == "[i299]: 701" and len(lines) == 300
+
+
+def test_exported_vectors_read_back_exactly(spark, scratch):
+    """'label,f1,...' text parses back to the same doubles (odd magnitudes included)."""
+    from furrow.operators.prepare import normalize
+    from furrow.sources import lines as L
+
+    feats = [[3.0, 4.0], [1e-9, 2.5e7], [0.0, 0.0], [-1.0 / 3.0, 2.0 / 3.0]]
+    df = spark.createDataFrame([("f", i, float(i % 2), v) for i, v in enumerate(feats)],
+                               "file_name string, line_no int, label double, features array<double>")
+    out = normalize(df)
+    text = K.vector_lines(out, with_label=True).withColumnRenamed("text", "line")
+    back = L.split_valid(L.parse_labeled_dense(text, 2))[0]
+    got = {r["line_no"]: (r["label"], r["features"]) for r in back.collect()}
+    want = {r["line_no"]: (r["label"], r["features"]) for r in out.collect()}
+    assert got == want
