@@ -1,13 +1,13 @@
-"""Conversions between typed array columns and Spark ML vector columns.
+"""Conversions from typed array columns to Spark ML vector columns.
 
 Tables keep features as plain arrays (dense) or as size/indices/values
 (sparse) so they stay readable by any engine; estimators need ``VectorUDT``.
-Both directions run in the JVM.
+The conversions run in the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,8 +35,3 @@ def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
         values.cast("array<double>").alias("values"),
     )
     return F.from_json(F.to_json(F.struct(raw.alias("v"))), _SPARSE_HOLDER).getField("v")
-
-
-def vector_values(vec: Column) -> Column:
-    """A dense view of an ML vector as array<double> (for model-sized data only)."""
-    return vector_to_array(vec)

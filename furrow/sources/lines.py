@@ -58,11 +58,6 @@ def source_lines(raw: DataFrame) -> DataFrame:
     return kept.distinct().select("file_name", "line_no", strip(F.col("line")).alias("line"))
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """Distinct source lines a parser should see, stripped; headers are kept."""
-    return source_lines(raw)
-
-
 def _first_reason(*checks: tuple[Column, str]) -> Column:
     expr = None
     for cond, reason in checks:
@@ -174,29 +169,6 @@ def parse_sparse(lines: DataFrame, width: int | None = None) -> DataFrame:
     return lines.select(*cols)
 
 
-def _rating_fields(line: Column) -> tuple[Column, Column, Column, Column]:
-    fields = comma_fields(line)
-    user = int32_or_null(F.get(fields, 0))
-    item = int32_or_null(F.get(fields, 1))
-    rating = number_or_null(F.get(fields, 2))
-    reason = _first_reason(
-        (F.size(fields) != 3, "field_count"),
-        (user.isNull() | item.isNull(), "bad_id"),
-        (rating.isNull(), "bad_rating"),
-    )
-    return user, item, rating, reason
-
-
-def rating_reason(line: Column) -> Column:
-    """Why a stripped line is not a valid 'user,item,rating' line (null if it is)."""
-    return _rating_fields(line)[3]
-
-
-def rating_columns(line: Column) -> tuple[Column, Column, Column, Column]:
-    """(user, item, rating, reason) expressions for a stripped rating line."""
-    return _rating_fields(line)
-
-
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """'user,item,rating' lines: 32-bit ids written as digits, numeric rating."""
     keep = [*KEY, "line", *_passthrough(lines)]
@@ -218,7 +190,8 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
 def parse_baskets(lines: DataFrame) -> DataFrame:
     """Comma-separated baskets; items exactly as written. No line is rejected."""
     return lines.select(
-        *KEY, "line", *_passthrough(lines), comma_fields(F.col("line")).alias("items"), F.lit(None).cast("string").alias("reason")
+        *KEY, "line", *_passthrough(lines), comma_fields(F.col("line")).alias("items"),
+        F.lit(None).cast("string").alias("reason"),
     )
 
 
