@@ -135,22 +135,54 @@ SELECT "user", item, count(*)::BIGINT AS lines, min(rating) AS min_rating, max(r
        arg_max(rating, (loaded_at, file_name, line_no)) AS last_rating
 FROM r GROUP BY "user", item HAVING count(*) > 1"""
 
-# Naive Bayes (smoothing 1) fitted on the train rows of class_lines, applied to query_lines.
-SCORE_NAIVE_BAYES_MODEL_SQL = "WITH " + labeled_dense_cte("class_lines", 12) + """
+def naive_bayes_ctes() -> str:
+    """CTEs 'prior' and 'lik': naive Bayes (smoothing 1) fitted on the train rows of class_lines."""
+    return labeled_dense_cte("class_lines", 12) + """
 , tr AS (SELECT label, features FROM ld WHERE NOT """ + test_row_sql() + """)
 , k AS (SELECT count(DISTINCT label) AS kk, count(*) AS n FROM tr)
 , prior AS (SELECT label, ln((count(*) + 1.0) / ((SELECT n FROM k) + (SELECT kk FROM k))) AS lp FROM tr GROUP BY label)
 , fs AS (SELECT label, j, sum(features[j]) AS s FROM tr, range(1, 13) t(j) GROUP BY label, j)
 , tot AS (SELECT label, sum(s) AS sc FROM fs GROUP BY label)
-, lik AS (SELECT fs.label, fs.j, ln((fs.s + 1.0) / (tot.sc + 12)) AS ll FROM fs JOIN tot USING (label))
-, """ + dense_cte("query_lines", 12, "q0") + """
+, lik AS (SELECT fs.label, fs.j, ln((fs.s + 1.0) / (tot.sc + 12)) AS ll FROM fs JOIN tot USING (label))"""
+
+
+def naive_bayes_predictions(rows: str) -> str:
+    """CTE 'pred' of the label with the largest log posterior for each row of CTE ``rows``."""
+    return f"""
 , post AS (
-  SELECT q0.file_name, q0.line_no, p.label, p.lp + sum(q0.features[l.j] * l.ll) AS score
-  FROM q0 CROSS JOIN prior p JOIN lik l ON l.label = p.label
-  GROUP BY q0.file_name, q0.line_no, p.label, p.lp
-)
-SELECT file_name, line_no, first(label ORDER BY score DESC, label ASC) AS prediction
-FROM post GROUP BY file_name, line_no"""
+  SELECT q.file_name, q.line_no, p.label, p.lp + sum(q.features[l.j] * l.ll) AS score
+  FROM {rows} q CROSS JOIN prior p JOIN lik l ON l.label = p.label
+  GROUP BY q.file_name, q.line_no, p.label, p.lp
+), pred AS (
+  SELECT file_name, line_no, first(label ORDER BY score DESC, label ASC) AS prediction
+  FROM post GROUP BY file_name, line_no
+)"""
+
+
+# Naive Bayes (smoothing 1) fitted on the train rows of class_lines, applied to query_lines.
+SCORE_NAIVE_BAYES_MODEL_SQL = "WITH " + naive_bayes_ctes() + ", " + dense_cte("query_lines", 12, "q0") + \
+    naive_bayes_predictions("q0") + "\nSELECT file_name, line_no, prediction FROM pred"
+
+_NB_HOLDOUT = "WITH " + naive_bayes_ctes() + """
+, te AS (SELECT * FROM ld WHERE """ + test_row_sql() + ")" + naive_bayes_predictions("te") + """
+, acc AS (
+  SELECT avg(CASE WHEN pred.prediction = te.label THEN 1.0 ELSE 0.0 END) AS value, count(*)::BIGINT AS n_test,
+         (SELECT count(*) FROM tr)::BIGINT AS n_train
+  FROM te JOIN pred USING (file_name, line_no)
+)"""
+
+# Holdout precision and recall (both the share predicted right) of naive Bayes on class_lines.
+BUILD_NAIVE_BAYES_MODEL_SQL = _NB_HOLDOUT + """
+SELECT m AS metric, value, n_train, n_test FROM acc, (VALUES ('precision'), ('recall')) v(m)"""
+
+# The same holdout metrics without the train count.
+EVALUATE_NAIVE_BAYES_SQL = _NB_HOLDOUT + """
+SELECT m AS metric, value, n_test FROM acc, (VALUES ('precision'), ('recall')) v(m)"""
+
+# Baskets holding each item (no support column).
+ITEM_BASKET_COUNTS_SQL = "WITH " + kept_cte("basket_lines") + """
+, per AS (SELECT DISTINCT file_name, line_no, unnest(f) AS item FROM src)
+SELECT item, count(*)::BIGINT AS baskets FROM per GROUP BY item"""
 
 def _sparse_entries(table: str, labelled: bool) -> str:
     """CTE 'sp' of parsed entry lists: label (if any), raw tokens, 1-based indices, values."""
@@ -188,6 +220,14 @@ SELECT file_name, line_no, (SELECT max(list_max(idx)) FROM v)::INTEGER AS size,
        list_transform(list_grade_up(idx), lambda p: vals[p]) AS "values"
 FROM v"""
 
+# Sorted 0-based entries of every sparse line of sparse_query_lines at width 20000.
+LOAD_SPARSE_FIXED_WIDTH_SQL = "WITH " + _sparse_entries("sparse_query_lines", False) + """
+, v AS (SELECT * FROM ok WHERE len(list_distinct(idx)) = len(idx) AND list_max(idx) <= 20000)
+SELECT file_name, line_no, 20000 AS size,
+       list_transform(list_sort(idx), lambda i: i - 1) AS indices,
+       list_transform(list_grade_up(idx), lambda p: vals[p]) AS "values"
+FROM v"""
+
 # Frequent brand sets of every size by a recursive walk over each order's brands.
 # An order whose matched parts have no brand is an empty basket: it counts in the total only.
 BRAND_ITEMSETS_SQL = """
