@@ -190,3 +190,15 @@ def test_saved_model_round_trip_and_kind_check(spark, scratch):
     assert before == after
     with pytest.raises(ValueError):
         load_model(spark, path, ("svm",))
+
+
+def test_order_ratings_skip_rows_without_ids_or_quantity(spark, scratch):
+    from furrow.plans.ratings import order_ratings
+
+    lineitem = [(1, 10, 5.0), (1, 10, None), (2, 11, None), (3, None, 4.0), (4, 12, 30.0)]
+    orders = [(1, 100), (2, 100), (3, 101), (4, None)]
+    spark.createDataFrame(lineitem, "l_orderkey bigint, l_partkey bigint, l_quantity double") \
+        .write.parquet(scratch + "/lineitem.parquet")
+    spark.createDataFrame(orders, "o_orderkey bigint, o_custkey bigint").write.parquet(scratch + "/orders.parquet")
+    got = [tuple(r) for r in order_ratings(spark, scratch).collect()]
+    assert got == [(100, 10, 0.5)]
