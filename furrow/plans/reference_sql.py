@@ -159,6 +159,10 @@ def naive_bayes_predictions(rows: str) -> str:
 )"""
 
 
+# Distinct users who rated each item among valid rating lines.
+DISTINCT_RATERS_SQL = "WITH " + ratings_cte() + \
+    '\nSELECT item, count(DISTINCT "user")::BIGINT AS raters FROM rt GROUP BY item'
+
 # Naive Bayes (smoothing 1) fitted on the train rows of class_lines, applied to query_lines.
 SCORE_NAIVE_BAYES_MODEL_SQL = "WITH " + naive_bayes_ctes() + ", " + dense_cte("query_lines", 12, "q0") + \
     naive_bayes_predictions("q0") + "\nSELECT file_name, line_no, prediction FROM pred"
