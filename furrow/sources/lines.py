@@ -118,7 +118,8 @@ def _entries(tokens: Column) -> tuple[Column, Column, Column]:
 def parse_labeled_libsvm(lines: DataFrame, labels: list[float] | None = None) -> DataFrame:
     """'label i:v i:v ...' lines with 1-based, strictly increasing indices.
 
-    Returns label, indices (0-based) and values; the caller adds ``size``. With ``labels`` given, other labels are rejected.
+    Returns label, indices (0-based) and values; the caller adds ``size``.
+    With ``labels`` given, other labels are rejected.
     """
     tokens = F.split(F.col("line"), " +")
     label_tok = F.get(tokens, 0)

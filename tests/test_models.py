@@ -38,7 +38,8 @@ def test_naive_bayes_closed_form_and_label_values(spark):
 
 
 def test_hard_vote_counts_and_ties_to_lowest_class(spark):
-    df = spark.createDataFrame([(0.0, 1.0, 1.0), (2.0, 1.0, 2.0), (0.0, 1.0, 2.0), (2.0, 2.0, 0.0)], "a double, b double, c double")
+    df = spark.createDataFrame([(0.0, 1.0, 1.0), (2.0, 1.0, 2.0), (0.0, 1.0, 2.0), (2.0, 2.0, 0.0)],
+                               "a double, b double, c double")
     got = [r["v"] for r in df.select(S.hard_vote([F.col("a"), F.col("b"), F.col("c")], 3).alias("v")).collect()]
     assert got == [1.0, 2.0, 0.0, 2.0]
 
@@ -96,7 +97,8 @@ def test_mixture_assignment_matches_numpy_log_density(spark):
 
 def test_pca_on_a_line(spark):
     pts = [[2.0 * q + 100.0, 3.0 * q, 6.0 * q] for q in range(1, 30)]
-    df = spark.createDataFrame([(p,) for p in pts], "x array<double>").select(dense_vector(F.col("x")).alias("features"))
+    df = spark.createDataFrame([(p,) for p in pts], "x array<double>")
+    df = df.select(dense_vector(F.col("x")).alias("features"))
     got = {(r["feature"], r["component"]): r["loading"] for r in pca_loadings(df, 1).collect()}
     assert np.allclose([got[(i, 0)] for i in range(3)], [2 / 7, 3 / 7, 6 / 7])
 
