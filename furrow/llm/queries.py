@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import lines, mixing, sharding
+from furrow.llm import decontaminate, lines, mixing, quality, sharding, tokens
 from furrow.workspace import materialize
 
 WORDS = r"[^ \t-\r]+"
@@ -39,3 +41,37 @@ def shards_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = sharding.assign_shards(rows, F.col("doc_id"), [1.0] * 8)
     return placed.withColumn("grown_shard", sharding.rendezvous(F.col("doc_id"), [1.0] * 9))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that belong to a ten-word window of a benchmark item, and which items."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = decontaminate.find_leaks(documents(spark, data_dir).select("doc_id", "text"), items)
+    hit = F.aggregate("leak.spans", F.lit(0), lambda a, x: x - a).cast("bigint")
+    return found.select(
+        "doc_id",
+        "leak.n_words",
+        hit.alias("n_hit"),
+        F.size("leak.items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("leak.items"), ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document under a SentencePiece vocabulary, by default one in TOKENIZER_DIR."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return tokens.count_tokens(docs, tokens.read_vocabulary(path)).select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"), "n_tokens")
+
+
+def _held_out() -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; the third of the ids marked held out teaches nothing."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~_held_out())
+    scored = quality.score_documents(docs, quality.train(docs, labels))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
