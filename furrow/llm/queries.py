@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import decontaminate, lines, mixing, quality, sharding, tokens
+from furrow.llm import decontaminate, lines, minhash, mixing, quality, sharding, tokens, vectors
 from furrow.workspace import materialize
 
 WORDS = r"[^ \t-\r]+"
@@ -75,3 +75,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~_held_out())
     scored = quality.score_documents(docs, quality.train(docs, labels))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 75% or more; one of each group is kept."""
+    return minhash.near_duplicates(documents(spark, data_dir))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.93 or more, and their groups."""
+    return vectors.similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
