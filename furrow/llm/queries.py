@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import decontaminate, lines, minhash, mixing, quality, sharding, tokens, vectors
+from furrow.llm import decontaminate, lines, minhash, mixing, passages, personal, quality, sharding, tokens, vectors
 from furrow.workspace import materialize
 
 WORDS = r"[^ \t-\r]+"
@@ -85,3 +85,35 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between embeddings of one label with a cosine of 0.93 or more, and their groups."""
     return vectors.similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document.
+
+    The counts and ``base_sha256`` cover what the patterns find; ``spans`` also lists the mentions added to it.
+    """
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    found = personal.find_personal_data(docs, personal.train(docs))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s.startswith(f"{kind}:"))).cast("bigint").alias(f"n_{kind}")
+
+    kinds = F.array(*[F.lit(k) for k in (*personal.KINDS, personal.MENTION)])
+    by_place = F.array_sort(
+        F.transform(
+            F.concat("base", "added"),
+            lambda s: F.struct(F.split(s, ":")[1].cast("int").alias("start"), F.array_position(kinds, F.split(s, ":")[0]).alias("kind"), s.alias("span")),
+        )
+    )
+    return found.select(
+        "doc_id",
+        *map(number, personal.KINDS),
+        F.sha2(F.array_join("base", ","), 256).alias("base_sha256"),
+        F.array_join(F.transform(by_place, lambda s: s["span"]), ",").alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes or more that the corpus has twice."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return passages.cut_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
