@@ -107,20 +107,27 @@ def _full_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, shingles array<bigint>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets overlap by ``percent`` or more."""
-    pairs = materialize(pairs, "candidates")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(_full_sets(docs.join(ids, "id")), "sets")
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full sets overlap by ``percent`` or more, as a written table."""
     shared = F.size(F.array_intersect("x", "y"))
-    return (
+    return materialize(
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
         .where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent)
-        .select("a", "b")
+        .select("a", "b"),
+        "links",
     )
 
 
+def _undecided(tables: DataFrame, joined: DataFrame | None) -> DataFrame:
+    """Rows of ``tables`` with their component, in keys that still hold more than one."""
+    placed = tables.withColumn("component", F.col("id"))
+    if joined is not None:
+        placed = tables.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    return materialize(placed.join(split, "key"), "undecided")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -128,10 +135,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     id is its smallest document id, and that document is kept. Texts without words (null, empty)
     have no shingles and stand alone, as do rows without an id, whose component is null and which are kept.
 
-    Equal sets count as one document. In each table everyone is first compared with the
-    smallest id there, which joins groups of copies at the cost of one comparison each. What a table
-    still holds from different components is then compared in full, so groups of copies never
-    multiply out and no link within a table is lost.
+    Equal sets count as one document. Three times, each document is compared with one centre of
+    the tables it is in, if that belongs to another component; this joins groups of copies at the
+    cost of a comparison or so each. What a table still holds from different components is then compared
+    in full, so groups of copies do not multiply out and no link within a table is lost.
     """
     source = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("body"))
     sketches = materialize(_sketch(source), "sketches")
@@ -141,30 +148,42 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     single = classes.select("id", "n", F.posexplode("sig").alias("part", "value"))
     shared = single.groupBy("part", "value").agg(F.count("*").alias("m")).where("m > 1").drop("m")
     parts = single.join(shared, ["part", "value"]).groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("part", "value"))).alias("parts"))
+    parts = parts.withColumn("parts", F.transform("parts", lambda x: F.xxhash64(x)))
+    parts = materialize(parts.where(F.size("parts") > 1), "parts")
     keys = F.flatten(F.transform("parts", lambda x, i: F.transform(F.slice("parts", i + 2, F.size("parts")), lambda y: F.xxhash64(x, y))))
-    tables = materialize(parts.where(F.size("parts") > 1).select("id", "n", F.explode(keys).alias("key")), "tables")
-
-    centres = tables.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("m")).where("m > 1").drop("m")
-    first = tables.join(centres, "key").where("id > a").select("a", F.col("id").alias("b")).distinct()
-    links = materialize(_confirmed(first, source, percent), "links")
+    tables = parts.select("id", "n", F.explode(keys).alias("key"))
+
+    tables = _undecided(tables, None).drop("component")
+    # The ids grow with the corpus, so their documents are found by a shuffle at every size.
+    sets = materialize(_full_sets(source.join(tables.select("id").distinct().hint("merge"), "id")), "sets")
+
+    links, joined = None, None
+    for order in (F.col("id"), -F.col("id"), F.xxhash64("id")):
+        open_tables = _undecided(tables, joined)
+        first = F.min(F.struct(order.alias("order"), F.col("id").alias("a"), F.col("component").alias("other")))
+        centres = open_tables.groupBy("key").agg(first.alias("centre"))
+        pairs = (
+            open_tables.join(centres, "key")
+            .where("component != centre.other")
+            .groupBy(F.col("id").alias("b"))
+            .agg(F.min("centre").alias("centre"))
+            .select("centre.a", "b")
+        )
+        found = _confirmed(pairs, sets, percent)
+        links = found if links is None else links.union(found)
+        joined = connected(links)
 
-    joined = connected(links)
-    placed = tables.join(joined, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_tables = materialize(placed.join(split, "key"), "open")
+    open_tables = _undecided(tables, joined).join(parts.select("id", "parts"), "id")
     a, b = open_tables.alias("a"), open_tables.alias("b")
-    rest = (
-        a.join(
-            b,
-            (F.col("a.key") == F.col("b.key"))
-            & (F.col("a.component") < F.col("b.component"))
-            & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent),
-        )
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
-    joined = connected(links.union(_confirmed(rest, source, percent)))
+    common = F.array_intersect("a.parts", "b.parts")
+    rest = a.join(
+        b,
+        (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.component") < F.col("b.component"))
+        & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
+        & (F.xxhash64(common[0], common[1]) == F.col("a.key")),  # the first table that both are in
+    ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    joined = connected(links.union(_confirmed(rest, sets, percent)))
 
     own = classes.join(joined, "id", "left").select("n", "print", F.coalesce("component", "id").alias("component"))
     return (
