@@ -192,7 +192,7 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: i
 
     kind = T.ArrayType(T.ArrayType(T.DoubleType()))
     got = with_results(rows, "body", prepare, [T.StructField("pieces", kind)]).select("id", F.explode("pieces").alias("p")).toArrow().sort_by("id")
-    data = np.array(got["p"].to_pylist(), dtype=float).reshape(got.num_rows, -1)
+    data = np.array(got["p"].to_pylist(), dtype=float).reshape(got.num_rows, 9)
     prior = np.array([0, 0, 0, 0, 0, 0, 0.5, 1.0])  # similar pieces agree unless the data speak against it
     weights = prior.copy()
     if not len(data):

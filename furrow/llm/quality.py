@@ -121,7 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: st
         return lambda batch: [[statistics(t) for t in texts(batch, "body")]]
 
     got = with_results(rows, "body", prepare, [T.StructField("x", T.ArrayType(T.DoubleType()))]).select("id", "label", "x").toArrow().sort_by("id")
-    x = np.array(got["x"].to_pylist(), dtype=float).reshape(got.num_rows, -1)
+    x = np.array(got["x"].to_pylist(), dtype=float).reshape(got.num_rows, 12)
     return fit_trees(x, got["label"].to_numpy())
 
 

@@ -25,7 +25,7 @@ BLOCK = 1000
 class ProductCode:
     """``codes`` directions for each half; a filter is one of each, its cap ``level`` standard deviations out."""
 
-    def __init__(self, width: int, codes: int = 96, level: float = 2.8, seed: int = 11):
+    def __init__(self, width: int, codes: int = 64, level: float = 2.4, seed: int = 11):
         random = np.random.default_rng(seed)
         self.level, self.codes, half = level, codes, max(width // 2, 1)
         self.turn = np.linalg.qr(random.normal(size=(width, width)))[0]
@@ -127,7 +127,7 @@ def _compare_all(rows: DataFrame, least: float) -> DataFrame:
     return rows.mapInArrow(run, "id bigint, links bigint, root bigint")
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.93, codes: int = 96, level: float = 2.8, block: int = BLOCK) -> DataFrame:
+def similar_vectors(vectors: DataFrame, least: float = 0.93, codes: int = 64, level: float = 2.4, block: int = BLOCK) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of (vec_id, embedding, label).
 
     Vectors of equal, non-null label and cosine ``least`` or more are linked. Null, zero and
