@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 # and of a numeric field (the same set Java's String.trim removes).
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
+# The patterns end in \z, because $ also matches before a final line break.
+
 # A decimal or scientific number: optional sign, digits with an optional point
 # (or a point and digits), optional exponent. NaN, infinities, hex floats and
 # type suffixes such as "1d" are not numbers here.
 NUMBER_BODY = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
-NUMBER_PATTERN = "^" + NUMBER_BODY + "$"
+NUMBER_PATTERN = "^" + NUMBER_BODY + r"\z"
 
 # An integer written as an optional sign and digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # One sparse entry "i:v" with a 1-based integer index and a numeric value.
-ENTRY_PATTERN = "^[0-9]+:" + NUMBER_BODY + "$"
+ENTRY_PATTERN = "^[0-9]+:" + NUMBER_BODY + r"\z"
 
 # White space allowed around a numeric field (the stripped set).
 FIELD_SPACE = r"[\x00-\x20]*"
@@ -37,7 +39,7 @@ def numeric_fields_pattern(count: int) -> str:
     never part of a number), so a failing match never backtracks badly.
     """
     field = FIELD_SPACE + "(?:" + NUMBER_BODY + ")" + FIELD_SPACE
-    return "^" + field + ("(?:," + field + "){" + str(count - 1) + "}" if count > 1 else "") + "$"
+    return "^" + field + ("(?:," + field + "){" + str(count - 1) + "}" if count > 1 else "") + r"\z"
 
 
 def comma_body(stripped: Column) -> Column:

@@ -88,14 +88,20 @@ def load_model(spark: SparkSession, path: str, kinds: tuple[str, ...] | None = N
 
 
 class ModelStore:
-    """Models saved per (kind, input): each save is a new version; the latest wins."""
+    """Models saved per (kind, input and its state): each save is a new version; the latest wins."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or models_root(spark)
 
     def _dir(self, kind: str, inputs: tuple[str, ...]) -> str:
-        return f"{self.root}/{kind}/{input_key(STORE_VERSION, *inputs)}"
+        return f"{self.root}/{kind}/{input_key(STORE_VERSION, *inputs, *map(self._state, inputs))}"
+
+    def _state(self, path: str) -> str:
+        """Files, sizes and times of an input table, so that a model of older contents is not found."""
+        file = F.col("_metadata")
+        files = self.spark.read.parquet(path).select(file.file_path, file.file_size, file.file_modification_time.cast("double")).distinct()
+        return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
 
     def save(self, saved: SavedModel, inputs: tuple[str, ...]) -> str:
         base = self._dir(saved.kind, inputs)

@@ -124,12 +124,21 @@ def sparse_kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     parsed = L.write_parsed(L.parse_sparse(kept_lines(spark, data_dir, "sparse_query_lines")), run + "/parsed")
     top = parsed.typed.agg(F.max(F.array_max("indices")).alias("m")).first()["m"]
     size = 0 if top is None else int(top) + 1
-    data = parsed.typed.select(sparse_vector(F.lit(size), F.col("indices"), F.col("values")).alias("vec"))
+    data = parsed.typed.select("indices", "values", sparse_vector(F.lit(size), F.col("indices"), F.col("values")).alias("vec"))
     saved = C.train_kmeans(data, k, features="vec")
-    summary = saved.model.summary
     centers = saved.model.clusterCenters()
-    sizes = list(summary.clusterSizes)
-    cost = float(summary.trainingCost)
+    # The summary's cost belongs to the centres before the last step, so it is taken anew.
+    table = spark.createDataFrame([(i, c.tolist(), float(c @ c)) for i, c in enumerate(centers)], "prediction int, center array<double>, norm double")
+    away = F.aggregate(
+        F.zip_with("indices", "values", lambda i, v: v * (v - 2 * F.get("center", i))), F.col("norm"), lambda a, x: a + x
+    )
+    per_cluster = (
+        saved.model.transform(data).join(F.broadcast(table), "prediction").groupBy("prediction")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(away).alias("cost")).collect()
+    )
+    counted = {r["prediction"]: r["n"] for r in per_cluster}
+    sizes = [counted.get(i, 0) for i in range(len(centers))]
+    cost = float(sum(r["cost"] for r in per_cluster))
     entries = sorted(
         ((int(sizes[i]), [float(x) for x in centers[i]]) for i in range(len(centers))),
         key=lambda e: (-e[0], e[1]),

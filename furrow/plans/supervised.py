@@ -57,21 +57,18 @@ def labeled_sparse(spark: SparkSession, data_dir: str, table: str, run: str,
 def fit_and_report(
     spark: SparkSession,
     data: DataFrame,
-    trainer: Callable[[DataFrame, list[float]], SavedModel],
+    trainer: Callable[[DataFrame], SavedModel],
     report: Callable[[DataFrame], DataFrame],
     inputs: tuple[str, ...],
 ) -> tuple[DataFrame, SavedModel]:
     """Fit on train rows, save, reload, and report metrics on test rows.
 
-    ``trainer`` gets the train rows and the label values present in them.
     Returns metric rows (metric, value, n_train, n_test) and the reloaded model.
     """
     train = data.where(~F.col("test"))
     test = data.where(F.col("test"))
-    # one small aggregate gives the train size and the label values (K rows)
-    per_label = train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()
-    n_train = sum(r["n"] for r in per_label)
-    saved = trainer(train, [r["label"] for r in per_label])
+    n_train = train.count()
+    saved = trainer(train)
     store = ModelStore(spark)
     path = store.save(saved, inputs)
     reloaded = load_model(spark, path, (saved.kind,))
@@ -83,6 +80,11 @@ def fit_and_report(
     )
 
 
+def class_labels(train: DataFrame) -> list[float]:
+    """The class labels that occur; a classifier has few of them."""
+    return [r["label"] for r in train.select("label").distinct().collect()]
+
+
 def _class_inputs(data_dir: str) -> tuple[str, ...]:
     return (table_path(data_dir, "class_lines"),)
 
@@ -99,7 +101,7 @@ def build_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial logistic regression on class_lines; holdout precision and recall."""
     run = new_run_dir(spark, "build_logistic_model")
     data = labeled_dense(spark, data_dir, "class_lines", CLASS_WIDTH, run)
-    rows, _ = fit_and_report(spark, data, lambda d, _: S.train_logistic(d, NUM_CLASSES),
+    rows, _ = fit_and_report(spark, data, lambda d: S.train_logistic(d, NUM_CLASSES),
                              M.multiclass_metrics, _class_inputs(data_dir))
     return rows
 
@@ -108,7 +110,7 @@ def build_logistic_binary_model(spark: SparkSession, data_dir: str) -> DataFrame
     """Binary logistic regression on LibSVM binary_lines; holdout ROC and PR areas."""
     run = new_run_dir(spark, "build_logistic_binary_model")
     data = labeled_sparse(spark, data_dir, "binary_lines", run)
-    rows, _ = fit_and_report(spark, data, lambda d, _: S.train_logistic(d, 2), M.binary_metrics,
+    rows, _ = fit_and_report(spark, data, lambda d: S.train_logistic(d, 2), M.binary_metrics,
                              _binary_inputs(data_dir))
     return rows
 
@@ -117,7 +119,7 @@ def build_svm_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM on LibSVM binary_lines; holdout ROC and PR areas."""
     run = new_run_dir(spark, "build_svm_model")
     data = labeled_sparse(spark, data_dir, "binary_lines", run)
-    rows, _ = fit_and_report(spark, data, lambda d, _: S.train_svm(d), M.binary_metrics,
+    rows, _ = fit_and_report(spark, data, lambda d: S.train_svm(d), M.binary_metrics,
                              _binary_inputs(data_dir))
     return rows
 
@@ -126,7 +128,7 @@ def build_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1) on class_lines; holdout precision and recall."""
     run = new_run_dir(spark, "build_naive_bayes_model")
     data = labeled_dense(spark, data_dir, "class_lines", CLASS_WIDTH, run)
-    rows, _ = fit_and_report(spark, data, lambda d, labels: S.train_naive_bayes(d, labels=labels),
+    rows, _ = fit_and_report(spark, data, lambda d: S.train_naive_bayes(d, labels=class_labels(d)),
                              M.multiclass_metrics, _class_inputs(data_dir))
     return rows
 
@@ -135,7 +137,7 @@ def build_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """17-tree forest on class_lines; holdout precision and recall by hard vote."""
     run = new_run_dir(spark, "build_forest_classifier")
     data = labeled_dense(spark, data_dir, "class_lines", CLASS_WIDTH, run)
-    rows, _ = fit_and_report(spark, data, lambda d, _: S.train_forest_classifier(d), M.multiclass_metrics,
+    rows, _ = fit_and_report(spark, data, lambda d: S.train_forest_classifier(d), M.multiclass_metrics,
                              _class_inputs(data_dir))
     return rows
 
@@ -144,7 +146,7 @@ def build_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-tree forest regressor on value_lines; holdout MAE, MSE, RMSE and R^2."""
     run = new_run_dir(spark, "build_forest_regressor")
     data = labeled_dense(spark, data_dir, "value_lines", VALUE_WIDTH, run)
-    rows, _ = fit_and_report(spark, data, lambda d, _: S.train_forest_regressor(d), M.regression_metrics,
+    rows, _ = fit_and_report(spark, data, lambda d: S.train_forest_regressor(d), M.regression_metrics,
                              _value_inputs(data_dir))
     return rows
 
@@ -260,28 +262,51 @@ def evaluate_saved_classifier(spark: SparkSession, data_dir: str, model_path: st
     return rows.select("metric", "value", F.col("n").alias("n_test"))
 
 
+#: What ``score_saved_model`` scores when no model is named: kind, training table, unlabelled table.
+SCORED_TABLES = (
+    ("naive_bayes", "class_lines", "query_lines"),
+    ("svm", "binary_lines", "sparse_query_lines"),
+    ("kmeans", "point_lines", "point_lines"),
+)
+
+
 def score_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
                       table: str | None = None) -> DataFrame:
-    """Score a table of unlabelled lines with a stored model of any family.
+    """Score unlabelled lines with stored models of any family.
 
-    The model's kind decides the reader: sparse lines at the model's width for
-    an SVM, dense lines for the other classifiers and for k-means and mixtures.
+    The model's kind decides the reader: sparse lines at the model's width for an SVM, dense lines
+    for the other classifiers and for k-means and mixtures. With ``model_path`` that model scores
+    ``table``; without, each unlabelled table is scored with the latest model for it.
     Returns file_name, line_no, kind and prediction (a double).
     """
+    if model_path is not None:
+        saved = load_model(spark, model_path)
+        default = {"svm": "sparse_query_lines", "kmeans": "point_lines", "gaussian_mixture": "point_lines"}
+        return _score_table(spark, data_dir, saved, table or default.get(saved.kind, "query_lines"))
+    parts = []
+    for kind, trained_on, unlabelled in SCORED_TABLES:
+        parts.append(_score_table(spark, data_dir, _stored(spark, data_dir, kind, trained_on), unlabelled))
+    return parts[0].union(parts[1]).union(parts[2])
+
+
+def _stored(spark: SparkSession, data_dir: str, kind: str, table: str) -> SavedModel:
+    from furrow.plans import clustering as C
+
+    return C.saved_clustering(spark, data_dir, kind) if kind == "kmeans" else saved_model(spark, data_dir, kind, table)
+
+
+def _score_table(spark: SparkSession, data_dir: str, saved: SavedModel, table: str) -> DataFrame:
     from furrow.plans import clustering as C
 
-    if model_path is None:
-        saved = saved_model(spark, data_dir, "naive_bayes", "class_lines")
-    else:
-        saved = load_model(spark, model_path)
     run = new_run_dir(spark, "score_saved_model")
+    lines = kept_lines(spark, data_dir, table)
     if saved.kind == "svm":
-        out = score_sparse_lines(spark, saved, kept_lines(spark, data_dir, table or "sparse_query_lines"), run)
+        out = score_sparse_lines(spark, saved, lines, run)
     elif saved.kind in ("kmeans", "gaussian_mixture"):
-        out = C.score_points(spark, saved, kept_lines(spark, data_dir, table or "point_lines"), run)
+        out = C.score_points(spark, saved, lines, run)
         out = out.select("file_name", "line_no", F.col(out.columns[-1]).cast("double").alias("prediction"))
     elif saved.kind == "als":
         raise ValueError("rating models score (user, item) pairs; use predict_ratings")
     else:
-        out = score_dense_lines(spark, saved, kept_lines(spark, data_dir, table or "query_lines"), run)
-    return out.select("file_name", "line_no", F.lit(saved.kind).alias("kind"), "prediction")
+        out = score_dense_lines(spark, saved, lines, run)
+    return out.select("file_name", "line_no", F.lit(saved.kind).alias("kind"), F.col("prediction").cast("double").alias("prediction"))

@@ -131,7 +131,7 @@ def test_approx_item_supports_within_bound(spark):
     baskets = [["hot"] + [f"i{rnd.randint(0, 3000)}" for _ in range(rnd.randint(0, 6))] for _ in range(4000)]
     df = spark.createDataFrame([(b,) for b in baskets], "items array<string>").repartition(4)
     eps = 0.002
-    est = {r["item"]: r["baskets"] for r in I.approx_item_supports(df, eps).collect()}
+    est = {r["item"]: r["baskets"] for r in I.approx_item_supports(df).collect()}
     exact = {r["item"]: r["baskets"] for r in I.item_supports(df).collect()}
     n = len(baskets)
     for item, e in est.items():
@@ -182,9 +182,11 @@ def test_saved_model_round_trip_and_kind_check(spark, scratch):
     data = vec_df(spark, rows)
     saved = S.train_naive_bayes(data)
     store = ModelStore(spark, scratch + "/models")
-    assert store.latest("naive_bayes", ("in",)) is None
-    path = store.save(saved, ("in",))
-    assert store.latest("naive_bayes", ("in",)) == path
+    table = (scratch + "/in",)
+    spark.range(3).write.parquet(*table)
+    assert store.latest("naive_bayes", table) is None
+    path = store.save(saved, table)
+    assert store.latest("naive_bayes", table) == path
     back = load_model(spark, path, ("naive_bayes",))
     assert back.num_features == 2 and back.labels == [0.0, 1.0]
     before = [r["prediction"] for r in S.predict(saved, data).collect()]
