@@ -100,8 +100,9 @@ class ModelStore:
     def _state(self, path: str) -> str:
         """Files, sizes and times of an input table, so that a model of older contents is not found."""
         file = F.col("_metadata")
-        files = self.spark.read.parquet(path).select(file.file_path, file.file_size, file.file_modification_time.cast("double")).distinct()
-        return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
+        state = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"]).alias("state")
+        files = self.spark.read.parquet(path).select(state).distinct()
+        return str(files.agg(F.sum(F.col("state").cast("decimal(38,0)"))).first()[0])
 
     def save(self, saved: SavedModel, inputs: tuple[str, ...]) -> str:
         base = self._dir(saved.kind, inputs)

@@ -187,6 +187,8 @@ def test_saved_model_round_trip_and_kind_check(spark, scratch):
     assert store.latest("naive_bayes", table) is None
     path = store.save(saved, table)
     assert store.latest("naive_bayes", table) == path
+    spark.range(4).write.mode("overwrite").parquet(*table)
+    assert store.latest("naive_bayes", table) is None  # fitted on older contents
     back = load_model(spark, path, ("naive_bayes",))
     assert back.num_features == 2 and back.labels == [0.0, 1.0]
     before = [r["prediction"] for r in S.predict(saved, data).collect()]
