@@ -58,21 +58,22 @@ def unit(vector) -> np.ndarray | None:
 
 
 def _filters(rows: DataFrame, codes: int, level: float) -> DataFrame:
-    """``rows`` with ``passed``, the filters of each vector; unusable vectors go."""
+    """``rows`` with ``passed``, the filters of each vector, and ``unit``, its doubles at length 1; unusable vectors go."""
 
     def run(batches):
         made: dict[int, ProductCode] = {}
         for batch in batches:
-            passed = []
+            passed, units = [], []
             for vector in batch.column("embedding").to_pylist():
                 v = unit(vector)
                 if v is not None and len(v) not in made:
                     made[len(v)] = ProductCode(len(v), codes, level)
                 passed.append(None if v is None else made[len(v)].decode(v))
-            full = pa.RecordBatch.from_arrays([*batch.columns, pa.array(passed, pa.list_(pa.int32()))], names=[*batch.schema.names, "passed"])
+                units.append(None if v is None else v.tobytes())
+            full = pa.RecordBatch.from_arrays([*batch.columns, pa.array(passed, pa.list_(pa.int32())), pa.array(units, pa.binary())], names=[*batch.schema.names, "passed", "unit"])
             yield full.filter(pa.array([p is not None for p in passed]))
 
-    return rows.mapInArrow(run, f"label {rows.schema['label'].dataType.simpleString()}, embedding {rows.schema['embedding'].dataType.simpleString()}, id bigint, copies bigint, passed array<int>")
+    return rows.mapInArrow(run, f"label {rows.schema['label'].dataType.simpleString()}, embedding {rows.schema['embedding'].dataType.simpleString()}, id bigint, copies bigint, passed array<int>, unit binary")
 
 
 def compare(rows: list[dict], least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +85,7 @@ def compare(rows: list[dict], least: float) -> tuple[np.ndarray, np.ndarray]:
     ids = np.array([r["id"] for r in rows])
     copies = np.array([r["copies"] for r in rows])
     side = np.array([r["side"] for r in rows])
-    v = np.stack([unit(r["embedding"]) for r in rows])
+    v = np.frombuffer(b"".join(r["unit"] for r in rows)).reshape(len(rows), -1)
     linked = v @ v.T >= least
     np.fill_diagonal(linked, False)
     if len({(r["left"], r["right"]) for r in rows}) == 1 and rows[0]["left"] != rows[0]["right"]:
@@ -138,7 +139,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, codes: int = 64, le
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("id"), "embedding", "label")
     classes = materialize(rows.where("label is not null and embedding is not null").groupBy("label", "embedding").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes")
     passed = materialize(_filters(classes.select("label", "embedding", "id", "copies"), codes, level), "passed")
-    each = passed.select("label", F.size("embedding").alias("width"), F.explode("passed").alias("filter"), "id", "copies", "embedding", "passed")
+    each = passed.select("label", F.size("embedding").alias("width"), F.explode("passed").alias("filter"), "id", "copies", "unit", "passed")
     sizes = each.groupBy("label", "width", "filter").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -152,7 +153,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, codes: int = 64, le
         .withColumn("blocks", blocks)
         .withColumn("side", own)
         .withColumn("pair", F.explode(others))
-        .select("label", "width", "filter", "pair.left", "pair.right", "side", "id", "copies", "embedding", "passed")
+        .select("label", "width", "filter", "pair.left", "pair.right", "side", "id", "copies", "unit", "passed")
         .repartition(*keys)
         .sortWithinPartitions(*keys)
     )
