@@ -136,9 +136,10 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, codes: int = 64, le
     that many vectors pass is cut into blocks of ``block`` rows, and every pair of blocks is a piece of
     work by itself; pieces return counts and one row per vector, never pairs.
     """
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes but much work: not to be merged
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("id"), "embedding", "label")
     classes = materialize(rows.where("label is not null and embedding is not null").groupBy("label", "embedding").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes")
-    passed = materialize(_filters(classes.select("label", "embedding", "id", "copies"), codes, level), "passed")
+    passed = materialize(_filters(classes.select("label", "embedding", "id", "copies").repartition(tasks), codes, level), "passed")
     each = passed.select("label", F.size("embedding").alias("width"), F.explode("passed").alias("filter"), "id", "copies", "unit", "passed")
     sizes = each.groupBy("label", "width", "filter").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / block).cast("int")
@@ -154,7 +155,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, codes: int = 64, le
         .withColumn("side", own)
         .withColumn("pair", F.explode(others))
         .select("label", "width", "filter", "pair.left", "pair.right", "side", "id", "copies", "unit", "passed")
-        .repartition(*keys)
+        .repartition(tasks, *keys)
         .sortWithinPartitions(*keys)
     )
     found = materialize(_compare_all(work, least), "found")
