@@ -1,134 +1,164 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
-Filter directions are a random product code: the vector, once rotated, falls into two halves,
+Filter directions are random product codes: the vector, once rotated, falls into two halves,
 and a direction is a pair of half codes. A vector passes every filter whose direction it agrees
 with strongly enough; these are listed from the two halves' scores without trying all pairs.
+Several rotations have a code each, so that close vectors hardly ever miss each other in all.
 Vectors that pass a common filter are compared exactly.
 """
 
 from __future__ import annotations
 
-from itertools import groupby
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from furrow.llm.components import connected
 from furrow.workspace import materialize
 
 #: Rows of one filter that are compared with as many others at a time.
 BLOCK = 1000
+KEYS = ("label", "width", "filter", "left", "right")
 
 
 class ProductCode:
-    """``codes`` directions for each half; a filter is one of each, its cap ``level`` standard deviations out."""
+    """For each rotation, ``codes`` directions in either half; a filter is one of each, its cap ``level`` standard deviations out."""
 
-    def __init__(self, width: int, codes: int = 64, level: float = 2.4, seed: int = 11):
+    def __init__(self, width: int, rotations: int = 8, codes: int = 64, level: float = 3.3, seed: int = 11):
         random = np.random.default_rng(seed)
-        self.level, self.codes, half = level, codes, max(width // 2, 1)
-        self.turn = np.linalg.qr(random.normal(size=(width, width)))[0]
-        self.halves = []
-        for part in (slice(0, half), slice(half, width)):
-            code = random.normal(size=(codes, len(range(width)[part])))
-            self.halves.append((part, code / np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-300) * np.sqrt(width / 2)))
-
-    def decode(self, unit: np.ndarray) -> list[int]:
-        """Numbers of all filters that one unit vector passes, ascending, and always its best one."""
-        turned = unit @ self.turn
-        one, two = (code @ turned[part] for part, code in self.halves)
-        order = np.argsort(-two)
-        reach = np.searchsorted(-two[order], one - self.level, side="right")
-        rows = np.flatnonzero(reach)
-        found = [int(i) * self.codes + int(j) for i in rows for j in order[: reach[i]]]
-        return sorted({*found, int(one.argmax()) * self.codes + int(order[0])})
-
-
-def unit(vector) -> np.ndarray | None:
-    """The vector at length 1 in double precision; None if it is null, zero, or holds null or non-finite parts."""
-    if vector is None or any(x is None for x in vector):
-        return None
-    v = np.asarray(vector, dtype=np.float64)
-    top = np.abs(v).max(initial=0)
-    if not np.isfinite(top) or top == 0:
-        return None
-    v = v / top
-    return v / np.linalg.norm(v)
-
-
-def _filters(rows: DataFrame, codes: int, level: float) -> DataFrame:
-    """``rows`` with ``passed``, the filters of each vector, and ``unit``, its doubles at length 1; unusable vectors go."""
+        self.level, self.codes, self.half = level, codes, max(width // 2, 1)
+        self.turns = []
+        for _ in range(rotations):
+            turn = np.linalg.qr(random.normal(size=(width, width)))[0]
+            halves = [random.normal(size=(codes, n)) for n in (self.half, width - self.half)]
+            self.turns.append((turn, *(c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300) * np.sqrt(width / 2) for c in halves)))
+
+    def decode(self, units: np.ndarray) -> list[np.ndarray]:
+        """Numbers of all filters that each unit vector passes, ascending; in every rotation at least its best one."""
+        rows, found = [], []
+        for number, (turn, first, second) in enumerate(self.turns):
+            turned = units @ turn
+            one, two = turned[:, : self.half] @ first.T, turned[:, self.half :] @ second.T
+            row, i = np.nonzero(one + two.max(axis=1, keepdims=True) >= self.level)
+            at, j = np.nonzero(one[row, i][:, None] + two[row] >= self.level)
+            rows += [row[at], np.arange(len(units))]
+            found += [(number * self.codes + i[at]) * self.codes + j, (number * self.codes + one.argmax(axis=1)) * self.codes + two.argmax(axis=1)]
+        total = len(self.turns) * self.codes**2
+        both = np.unique(np.concatenate(rows) * total + np.concatenate(found))
+        return np.split((both % total).astype(np.int32), np.searchsorted(both // total, np.arange(1, len(units))))
+
+
+def unit_vectors(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have a direction, and these at length 1; zero rows and rows with non-finite parts have none."""
+    top = np.abs(vectors).max(axis=1, initial=0)
+    usable = np.isfinite(top) & (top > 0)
+    scaled = vectors[usable] / top[usable, None]
+    return usable, scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _parts(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All components of a column of vectors in double precision, nulls as NaN, and where each vector begins and the last ends."""
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return values, np.concatenate(([0], np.cumsum(pc.list_value_length(column).to_numpy())))
+
+
+def _with_filters(rows: DataFrame, rotations: int, codes: int, level: float) -> DataFrame:
+    """``rows`` with ``passed``, the filters of each vector; vectors without a direction go."""
 
     def run(batches):
         made: dict[int, ProductCode] = {}
         for batch in batches:
-            passed, units = [], []
-            for vector in batch.column("embedding").to_pylist():
-                v = unit(vector)
-                if v is not None and len(v) not in made:
-                    made[len(v)] = ProductCode(len(v), codes, level)
-                passed.append(None if v is None else made[len(v)].decode(v))
-                units.append(None if v is None else v.tobytes())
-            full = pa.RecordBatch.from_arrays([*batch.columns, pa.array(passed, pa.list_(pa.int32())), pa.array(units, pa.binary())], names=[*batch.schema.names, "passed", "unit"])
-            yield full.filter(pa.array([p is not None for p in passed]))
-
-    return rows.mapInArrow(run, f"label {rows.schema['label'].dataType.simpleString()}, embedding {rows.schema['embedding'].dataType.simpleString()}, id bigint, copies bigint, passed array<int>, unit binary")
+            values, starts = _parts(batch.column("embedding"))
+            widths = np.diff(starts)
+            passed = [None] * batch.num_rows
+            for width in set(widths.tolist()) - {0}:
+                at = np.flatnonzero(widths == width)
+                usable, units = unit_vectors(values[starts[at][:, None] + np.arange(width)])
+                if usable.any():
+                    if width not in made:
+                        made[width] = ProductCode(width, rotations, codes, level)
+                    for i, filters in zip(at[usable].tolist(), made[width].decode(units)):
+                        passed[i] = filters
+            full = pa.RecordBatch.from_arrays([*batch.columns, pa.array(passed, pa.list_(pa.int32()))], names=[*batch.schema.names, "passed"])
+            yield full.filter(pc.is_valid(full.column("passed")))
+
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("passed", T.ArrayType(T.IntegerType()))]))
+
+
+def _whole_groups(batches):
+    """(rows, bounds of the groups in them): sorted batches cut anew so that no group of equal ``KEYS`` is divided."""
+    rest = None
+    for batch in batches:
+        if rest is not None:
+            batch = pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
+        new = np.zeros(max(batch.num_rows - 1, 0), bool)
+        for key in KEYS:
+            column = batch.column(key)
+            new |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        bounds = np.concatenate(([0], np.flatnonzero(new) + 1))
+        if bounds[-1]:
+            yield batch.slice(0, bounds[-1]), bounds
+        rest = batch.slice(bounds[-1])
+    if rest is not None and rest.num_rows:
+        yield rest, np.array([0, rest.num_rows])
+
+
+def _met_before(passed: list[list[int]], here: int) -> np.ndarray:
+    """Which pairs of rows share a filter with a smaller number than ``here``."""
+    earlier = {f: i for i, f in enumerate({f for filters in passed for f in filters if f < here})}
+    member = np.zeros((len(passed), len(earlier)), np.float32)
+    for i, filters in enumerate(passed):
+        member[i, [earlier[f] for f in filters if f < here]] = 1
+    return member @ member.T > 0
+
+
+def _smallest_joined(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each row, the smallest id that links within these rows lead to."""
+    root = ids
+    while True:
+        lower = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(axis=1))
+        if (lower == root).all():
+            return root
+        root = lower
 
 
-def compare(rows: list[dict], least: float) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of one filter and block pair: vectors linked with each, and the smallest id it is joined to here.
+def _compare(rows: DataFrame, least: float) -> DataFrame:
+    """For vectors of each filter and pair of blocks: how many they are linked with, and the smallest id they are joined to.
 
-    Pairs that meet in an earlier filter too, or, within a block pair, in an earlier pair of
-    blocks, are left to that place when links are counted.
+    A pair that meets in several filters is counted in the first of them.
     """
-    ids = np.array([r["id"] for r in rows])
-    copies = np.array([r["copies"] for r in rows])
-    side = np.array([r["side"] for r in rows])
-    v = np.frombuffer(b"".join(r["unit"] for r in rows)).reshape(len(rows), -1)
-    linked = v @ v.T >= least
-    np.fill_diagonal(linked, False)
-    if len({(r["left"], r["right"]) for r in rows}) == 1 and rows[0]["left"] != rows[0]["right"]:
-        linked &= side[:, None] != side[None, :]
-    root = ids.copy()
-    while linked.any():
-        lower = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (lower == root).all():
-            break
-        root = lower
-    here = rows[0]["filter"]
-    earlier = sorted({f for r in rows for f in r["passed"] if f < here})
-    if earlier and linked.any():
-        column = {f: i for i, f in enumerate(earlier)}
-        member = np.zeros((len(rows), len(earlier)), np.float32)
-        for i, r in enumerate(rows):
-            member[i, [column[f] for f in r["passed"] if f < here]] = 1
-        linked &= member @ member.T == 0
-    return linked @ copies, root
-
-
-def _compare_all(rows: DataFrame, least: float) -> DataFrame:
-    """Compares the rows of each (label, width, filter, left, right), which lie together in their partition."""
-    keys = ("label", "width", "filter", "left", "right")
-
-    def stream(batches):
-        for batch in batches:
-            yield from batch.to_pylist()
 
     def run(batches):
-        for _, group in groupby(stream(batches), key=lambda r: tuple(r[k] for k in keys)):
-            members = list(group)
-            if len(members) > 1:
-                links, root = compare(members, least)
-                ids = np.array([r["id"] for r in members])
-                found = (links > 0) | (root != ids)
-                if found.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(x[found], pa.int64()) for x in (ids, links, root)], names=["id", "links", "root"])
+        for batch, bounds in _whole_groups(batches):
+            values, starts = _parts(batch.column("embedding"))
+            ids, copies, side, left, right, here = (batch.column(c).to_numpy() for c in ("id", "copies", "side", "left", "right", "filter"))
+            found = []
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                if b - a < 2:
+                    continue
+                _, units = unit_vectors(values[starts[a] : starts[b]].reshape(b - a, -1))
+                linked = units @ units.T >= least
+                np.fill_diagonal(linked, False)
+                if left[a] != right[a]:
+                    linked &= side[a:b, None] != side[a:b]
+                if linked.any():
+                    root = _smallest_joined(ids[a:b], linked)
+                    linked &= ~_met_before(batch.column("passed").slice(a, b - a).to_pylist(), here[a])
+                    links = linked @ copies[a:b]
+                    some = (links > 0) | (root != ids[a:b])
+                    found.append((ids[a:b][some], links[some], root[some]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*found)], names=["id", "links", "root"])
 
     return rows.mapInArrow(run, "id bigint, links bigint, root bigint")
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.93, codes: int = 64, level: float = 2.4, block: int = BLOCK) -> DataFrame:
+def similar_vectors(
+    vectors: DataFrame, least: float = 0.93, rotations: int = 8, codes: int = 64, level: float = 3.3, block: int = BLOCK
+) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of (vec_id, embedding, label).
 
     Vectors of equal, non-null label and cosine ``least`` or more are linked. Null, zero and
@@ -138,34 +168,32 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, codes: int = 64, le
     """
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes but much work: not to be merged
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("id"), "embedding", "label")
-    classes = materialize(rows.where("label is not null and embedding is not null").groupBy("label", "embedding").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes")
-    passed = materialize(_filters(classes.select("label", "embedding", "id", "copies").repartition(tasks), codes, level), "passed")
-    each = passed.select("label", F.size("embedding").alias("width"), F.explode("passed").alias("filter"), "id", "copies", "unit", "passed")
-    sizes = each.groupBy("label", "width", "filter").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / block).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    classes = rows.where("label is not null and embedding is not null").groupBy("label", "embedding").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    passed = materialize(_with_filters(classes.repartition(tasks), rotations, codes, level), "passed")
+    each = passed.withColumn("width", F.size("embedding")).withColumn("filter", F.explode("passed"))
+    sizes = passed.select("label", F.size("embedding").alias("width"), F.explode("passed").alias("filter"))
+    sizes = sizes.groupBy("label", "width", "filter").agg(F.count("*").alias("n")).where("n > 1")
     others = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda k: F.struct(F.least("side", k).alias("left"), F.greatest("side", k).alias("right")),
     )
-    keys = ["label", "width", "filter", "left", "right"]
     work = (
         each.join(sizes, ["label", "width", "filter"])
-        .withColumn("blocks", blocks)
-        .withColumn("side", own)
+        .withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
+        .withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("pair", F.explode(others))
-        .select("label", "width", "filter", "pair.left", "pair.right", "side", "id", "copies", "unit", "passed")
-        .repartition(tasks, *keys)
-        .sortWithinPartitions(*keys)
+        .select("label", "width", "filter", "pair.left", "pair.right", "side", "id", "copies", "embedding", "passed")
+        .repartition(tasks, *KEYS)
+        .sortWithinPartitions(*KEYS)
     )
-    found = materialize(_compare_all(work, least), "found")
+    found = materialize(_compare(work, least), "found")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     joined = connected(found.where("root != id").select(F.col("id").alias("a"), F.col("root").alias("b")))
-    usable = passed.select("label", "embedding", F.col("id").alias("first"), "copies")
     totals = (
-        usable.join(links.withColumnRenamed("id", "first"), "first", "left")
-        .join(joined.withColumnRenamed("id", "first"), "first", "left")
-        .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component"))
+        passed.select("label", "embedding", "id", "copies")
+        .join(links, "id", "left")
+        .join(joined, "id", "left")
+        .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
     )
     return (
         rows.join(totals, ["label", "embedding"], "left")
