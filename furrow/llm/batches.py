@@ -16,8 +16,10 @@ SLICE_BYTES = 8 << 20
 
 
 def pieces(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES):
-    """``batch`` in slices of about ``limit`` bytes of ``column``."""
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    """``batch`` in slices of about ``limit`` bytes of ``column``, which holds texts or lists of 64-bit values."""
+    values = batch.column(column)
+    lengths = pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type) else pc.binary_length(values)
+    lengths = pc.fill_null(lengths, 0).to_pylist()
     start = total = 0
     for i, n in enumerate(lengths):
         if total + n > limit and i > start:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,9 @@ _BYTE = _random.integers(0, 2**64, 256, dtype=np.uint64)
 _POWER = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, dtype=np.uint64), dtype=np.uint64)
 _PLACE = _random.integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
 _MIN = _random.integers(0, 2**64, COLLECTIONS * ROWS, dtype=np.uint64) | np.uint64(1)
+#: Further minhashes of which one bit each is kept, to tell beforehand which pairs are worth comparing.
+BITS = 1024
+_BIT = _random.integers(0, 2**64, BITS, dtype=np.uint64) | np.uint64(1)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -76,6 +80,21 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def bit_signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """``BITS`` bits for each set, as 64-bit words: one bit of as many minhashes; sets are not empty."""
+    values, first = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
+    bits = np.empty((len(sets), BITS), bool)
+    for k, factor in enumerate(_BIT):
+        bits[:, k] = mixed(np.minimum.reduceat(values * factor, first)) & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def most_unlike_bits(percent: int) -> int:
+    """Differing bits that sets with an overlap of ``percent`` exceed once in 30,000 pairs (four standard deviations)."""
+    unlike = (1 - percent / 100) / 2
+    return int(BITS * unlike + 4 * (BITS * unlike * (1 - unlike)) ** 0.5)
+
+
 def _sketch(docs: DataFrame) -> DataFrame:
     """``id``, ``n`` (shingles), ``print`` (hashes of the whole set) and ``sig`` for documents (id, body)."""
 
@@ -97,6 +116,20 @@ def _sketch(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, n bigint, print array<bigint>, sig array<bigint>")
 
 
+def _bits(sets: DataFrame) -> DataFrame:
+    """``id`` and ``bits``, the bit signature, for sets (id, shingles)."""
+
+    def run(batches):
+        for batch in batches:
+            for part in pieces(batch, "shingles", SLICE):
+                values = part.column("shingles").flatten().to_numpy().view(np.uint64)
+                ends = np.cumsum(pc.list_value_length(part.column("shingles")).to_numpy())
+                bits = bit_signatures(np.split(values, ends[:-1])).tolist()
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(bits, pa.list_(pa.int64()))], names=["id", "bits"])
+
+    return sets.mapInArrow(run, "id bigint, bits array<bigint>")
+
+
 def _full_sets(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
@@ -137,8 +170,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Equal sets count as one document. Three times, each document is compared with one centre of
     the tables it is in, if that belongs to another component; this joins groups of copies at the
-    cost of a comparison or so each. What a table still holds from different components is then compared
-    in full, so groups of copies do not multiply out and no link within a table is lost.
+    cost of a comparison or so each. Of what a table still holds from different components, pairs are then
+    compared in full, so groups of copies do not multiply out. Only pairs whose bit signatures put
+    them far below ``percent`` are spared that; it costs one in 30,000 of the links that just reach it.
     """
     source = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("body"))
     sketches = materialize(_sketch(source), "sketches")
@@ -173,14 +207,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         links = found if links is None else links.union(found)
         joined = connected(links)
 
-    open_tables = _undecided(tables, joined).join(parts.select("id", "parts"), "id")
+    open_tables = _undecided(tables, joined)
+    bits = materialize(_bits(sets.join(open_tables.select("id").distinct().hint("merge"), "id")), "bits")
+    open_tables = open_tables.join(parts.select("id", "parts"), "id").join(bits, "id")
     a, b = open_tables.alias("a"), open_tables.alias("b")
     common = F.array_intersect("a.parts", "b.parts")
+    unlike = sum((F.bit_count(F.get("a.bits", F.lit(i)).bitwiseXOR(F.get("b.bits", F.lit(i)))) for i in range(BITS // 64)), F.lit(0))
     rest = a.join(
         b,
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.component") < F.col("b.component"))
         & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
+        & (unlike <= most_unlike_bits(percent))
         & (F.xxhash64(common[0], common[1]) == F.col("a.key")),  # the first table that both are in
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     joined = connected(links.union(_confirmed(rest, sets, percent)))
