@@ -141,10 +141,9 @@ def test_approx_item_supports_within_bound(spark):
             assert item in est
 
 
-@pytest.mark.parametrize("chunk_bytes", [None, 600])
-def test_top_k_matches_brute_force_with_ties(spark, monkeypatch, chunk_bytes):
-    if chunk_bytes:
-        monkeypatch.setattr(R, "MAX_BROADCAST_BYTES", chunk_bytes)
+@pytest.mark.parametrize("block_rows", [50_000, 7])
+def test_top_k_matches_brute_force_with_ties(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(R, "BLOCK_ROWS", block_rows)  # small: several blocks of candidates
     rnd = np.random.default_rng(2)
     q = rnd.normal(size=(40, 3)).astype(np.float32)
     c = rnd.normal(size=(30, 3)).astype(np.float32)
@@ -159,6 +158,7 @@ def test_top_k_matches_brute_force_with_ties(spark, monkeypatch, chunk_bytes):
         for rank, j in enumerate(order, start=1):
             cand, score = got[(i, rank)]
             assert cand == 100 + j and math.isclose(score, scores[i, j], rel_tol=1e-12)
+    assert len(got) == 5 * len(q) and R.top_k(qdf, cdf.limit(0), 5).count() == 0
 
 
 def test_als_rank_one_recommendations(spark):
@@ -169,6 +169,10 @@ def test_als_rank_one_recommendations(spark):
     recs = R.recommend_items(model, users, 10).collect()
     assert {r["user"] for r in recs} == {3}
     assert [r["item"] for r in sorted(recs, key=lambda r: r["rank"])] == list(range(24, 14, -1))
+    items = spark.createDataFrame([(4,), (4,), (77,)], "id int")
+    users_of = R.recommend_users(model, items, 10).collect()
+    assert {r["item"] for r in users_of} == {4}
+    assert [r["user"] for r in sorted(users_of, key=lambda r: r["rank"])] == list(range(49, 39, -1))
     scored = R.score_pairs(model, ratings)
     rmse = math.sqrt(scored.select(F.avg((F.col("score") - F.col("rating")) ** 2)).first()[0])
     spread = math.sqrt(ratings.select(F.var_pop("rating")).first()[0])
