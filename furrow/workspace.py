@@ -58,3 +58,18 @@ def materialize(df, label: str = "table"):
     path = new_run_dir(spark, "materialized") + "/" + label
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def bucketed(df, key: str, label: str = "table"):
+    """Like ``materialize``, in buckets by ``key``, so that joins on it leave these rows where they are.
+
+    The table's name is taken out of the catalog at once; the files stay, and the result reads them.
+    """
+    spark = df.sparkSession
+    name = f"{ROOT_NAME}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_run_dir(spark, "materialized") + "/" + label
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).option("compression", "zstd").saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
