@@ -10,6 +10,8 @@ their place's name.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,10 +19,10 @@ from pyspark.sql import functions as F
 
 from furrow.llm.batches import pieces, texts
 from furrow.llm.minhash import mixed
-from furrow.workspace import materialize
+from furrow.workspace import bucketed, materialize
 
-#: Text hashed at a time; it takes some forty times as much memory.
-SLICE = 1 << 20
+#: Text hashed at a time; it takes some forty times as much memory, which then fits a core's cache.
+SLICE = 1 << 17
 #: Of a window of ``width`` bytes, the part that a place's own hash covers.
 GRAM_SHARE = 0.64
 COVER = (1, 2)  # difference cover of 3
@@ -29,10 +31,16 @@ _FACTOR = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(20240608).integers(0, 2**64, 256, dtype=np.uint64)
 
 
-def _powers(factor: int, n: int) -> np.ndarray:
+@lru_cache(maxsize=4)
+def _all_powers(factor: int, n: int) -> np.ndarray:
     return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, factor, np.uint64))), dtype=np.uint64)
 
 
+def _powers(factor: int, n: int) -> np.ndarray:
+    """Powers 0 to ``n`` of ``factor``, a part of a longer list that is kept."""
+    return _all_powers(factor, max(1 << n.bit_length(), 2 * SLICE))[: n + 1]
+
+
 def _sliding(best, values: np.ndarray, width: int) -> np.ndarray:
     """``best`` (minimum or maximum) of every ``width`` values in a row."""
     size = 1
@@ -109,11 +117,10 @@ class Parse:
         known = _members(names, np.searchsorted(self.ends, at, side="right"), named)
         return self.covered(at[known], length[known])
 
-    def unproven(self, named: list[np.ndarray]) -> np.ndarray:
-        """Windows that reach beyond the proven bytes although their own place is repeated."""
-        at = self.windows(named)
+    def reach_out(self, at: np.ndarray, named: list[np.ndarray]) -> np.ndarray:
+        """Which of the windows ``at`` reach beyond the proven bytes."""
         filled = np.concatenate(([0], np.cumsum(self.proven(named))))
-        return at[filled[at + self.width] - filled[at] < self.width]
+        return filled[at + self.width] - filled[at] < self.width
 
 
 def _members(names: np.ndarray, owner: np.ndarray, chosen: list[np.ndarray]) -> np.ndarray:
@@ -146,13 +153,13 @@ def _run(docs: DataFrame, make, schema: str) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def repeated_names(rows: DataFrame) -> DataFrame:
-    """For rows (doc, names) the ``common`` names of each doc: those that occur twice in the whole table.
+def repeated_names(rows: DataFrame, counted: str = "names") -> DataFrame:
+    """For rows (doc, names) the ``common`` names of each doc: those that column ``counted`` has twice in the whole table.
 
     Counts are combined before the shuffle, so frequent names cost little, and Spark splits their join.
     """
     each = rows.select("doc", F.explode("names").alias("name"))
-    common = each.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    common = rows.select(F.explode(counted).alias("name")).groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     return each.join(common, "name").groupBy("doc").agg(F.array_sort(F.collect_set("name")).alias("common"))
 
 
@@ -182,7 +189,8 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
 
     def ends(part):
         parse = Parse(texts(part, "body"), width)
-        at = parse.unproven(lists(part, "common"))
+        at = parse.windows(lists(part, "common"))
+        at = at[parse.reach_out(at, lists(part, "common"))]
         split = [np.unique(x) for x in np.split(parse.least[at], np.searchsorted(at, parse.ends[:-1]))]
         common = [np.intersect1d(x, y) for x, y in zip(lists(part, "common"), np.split(parse.grams, np.searchsorted(parse.places, parse.ends[:-1])))]
         arrays = [pa.array([x.view(np.int64) for x in some], pa.list_(pa.int64())) for some in (split, common)]
@@ -191,8 +199,10 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
     def compare(part):
         parse = Parse(texts(part, "body"), width)
         at = parse.windows(lists(part, "open"))
-        split = _by_text(parse.hashes(at, width), np.searchsorted(parse.ends, at, side="right"), part.num_rows)
-        return pa.RecordBatch.from_arrays([part.column("doc"), pa.array(split, pa.list_(pa.int64()))], names=["doc", "names"])
+        out = parse.reach_out(at, lists(part, "common"))
+        names, owner = parse.hashes(at, width), np.searchsorted(parse.ends, at, side="right")
+        arrays = [pa.array(_by_text(names[some], owner[some], part.num_rows), pa.list_(pa.int64())) for some in (out, slice(None))]
+        return pa.RecordBatch.from_arrays([part.column("doc"), *arrays], names=["doc", "names", "all"])
 
     def cut(part):
         data = texts(part, "body")
@@ -212,17 +222,23 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
         )
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    named = repeated_names(_run(keyed.select("doc", "body"), name, "doc bigint, names array<bigint>"))
-    joined = materialize(keyed.join(named, "doc", "left"), "parsed")
-    repeats = joined.where("common is not null")
-    unsure = materialize(_run(repeats.select("doc", "body", "common"), ends, "doc bigint, open array<bigint>, names array<bigint>"), "ends")
+    named = materialize(repeated_names(_run(keyed.select("doc", "body"), name, "doc bigint, names array<bigint>")), "repeated")
+    # Texts are bucketed once by their key; the joins below then move only names.
+    keyed = bucketed(keyed, "doc", "texts")
+    repeats = keyed.join(named, "doc").select("doc", "body", "common")
+    unsure = materialize(_run(repeats, ends, "doc bigint, open array<bigint>, names array<bigint>"), "ends")
     places = unsure.select(F.explode("open").alias("name")).distinct()
     open_ = unsure.select("doc", F.explode("names").alias("name")).join(places, "name").groupBy("doc").agg(F.collect_set("name").alias("open"))
-    repeats = materialize(repeats.join(open_, "doc", "left"), "open")
-    tested = repeats.where("open is not null").select("doc", "body", "open")
-    same = repeated_names(_run(tested, compare, "doc bigint, names array<bigint>")).withColumnRenamed("common", "same")
+    marks = materialize(named.join(open_, "doc", "left"), "marks")
+    tested = keyed.join(marks.where("open is not null"), "doc").select("doc", "body", "common", "open")
+    # Windows inside proven bytes are counted, but only the others ask whether they are repeated.
+    windows = _run(tested, compare, "doc bigint, names array<bigint>, all array<bigint>")
+    same = repeated_names(windows, "all").withColumnRenamed("common", "same")
+    marks = materialize(marks.join(same, "doc", "left"), "marks")
+    marked = keyed.join(marks, "doc", "left")
     result = f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    whole = joined.where("common is null").select(
-        "doc_id", F.octet_length("body").cast("bigint").alias("n_bytes"), F.lit(0).cast("bigint").alias("n_removed"), F.lit(0).cast("bigint").alias("n_spans"), F.col("body").cast("binary").alias("kept")
+    none = F.lit(0).cast("bigint")
+    whole = marked.where("common is null").select(
+        "doc_id", F.octet_length("body").cast("bigint").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), F.col("body").cast("binary").alias("kept")
     )
-    return whole.union(_run(repeats.join(same, "doc", "left").select("doc_id", "body", "common", "open", "same"), cut, result))
+    return whole.union(_run(marked.where("common is not null").select("doc_id", "body", "common", "open", "same"), cut, result))
