@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # The ids grow with the corpus, so their documents are found by a shuffle at every size.
     sets = materialize(_full_sets(source.join(tables.select("id").distinct().hint("merge"), "id")), "sets")
 
-    links, joined = None, None
+    joined = None
     for order in (F.col("id"), -F.col("id"), F.xxhash64("id")):
         open_tables = _undecided(tables, joined)
         first = F.min(F.struct(order.alias("order"), F.col("id").alias("a"), F.col("component").alias("other")))
@@ -204,8 +204,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .select("centre.a", "b")
         )
         found = _confirmed(pairs, sets, percent)
-        links = found if links is None else links.union(found)
-        joined = connected(links)
+        # Earlier components go in as stars, which need fewer rounds than their links.
+        joined = connected(found if joined is None else found.union(joined.select("component", "id")))
 
     open_tables = _undecided(tables, joined)
     bits = materialize(_bits(sets.join(open_tables.select("id").distinct().hint("merge"), "id")), "bits")
@@ -221,7 +221,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         & (unlike <= most_unlike_bits(percent))
         & (F.xxhash64(common[0], common[1]) == F.col("a.key")),  # the first table that both are in
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    joined = connected(links.union(_confirmed(rest, sets, percent)))
+    joined = connected(_confirmed(rest, sets, percent).union(joined.select("component", "id")))
 
     own = classes.join(joined, "id", "left").select("n", "print", F.coalesce("component", "id").alias("component"))
     return (
