@@ -11,7 +11,7 @@ from furrow.operators.decomposition import loadings_lines, pca_loadings
 from furrow.operators.models import ModelStore, SavedModel, load_model
 from furrow.operators.prepare import unit_length
 from furrow.plans.ingest import POINT_WIDTH, kept_lines
-from furrow.sinks.text import dense_prediction_lines, write_text
+from furrow.sinks.text import dense_prediction_lines, vector_lines, write_text
 from furrow.sources import lines as L
 from furrow.sources.tables import read_table, table_path
 from furrow.workspace import new_run_dir
@@ -167,3 +167,18 @@ def embedding_principal_components(spark: SparkSession, data_dir: str, k: int =
     """Top three principal directions of the embeddings as loadings."""
     data = _with_vector(embedding_vectors(spark, data_dir))
     return pca_loadings(data, k, features="vec")
+
+
+def reduce_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every valid point on the top two principal directions, also written as 'c0,c1' lines."""
+    run = new_run_dir(spark, "reduce_points")
+    data = points(spark, data_dir, run)
+    loadings = sorted(pca_loadings(_with_vector(data), 2, features="vec").collect(), key=lambda r: r["feature"])
+
+    def along(component: int):
+        direction = F.array(*[F.lit(r["loading"]) for r in loadings if r["component"] == component])
+        return F.aggregate(F.zip_with("features", direction, lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
+
+    out = data.select("file_name", "line_no", along(0).alias("c0"), along(1).alias("c1"))
+    write_text(vector_lines(out.withColumn("features", F.array("c0", "c1")), with_label=False), run + "/text")
+    return out

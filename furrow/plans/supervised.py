@@ -19,6 +19,7 @@ from furrow.functions.text import is_test_row
 from furrow.functions.vectors import dense_vector, sparse_vector
 from furrow.operators import metrics as M
 from furrow.operators import supervised as S
+from furrow.operators import drift
 from furrow.operators.models import CLASSIFIERS, ModelStore, SavedModel, load_model
 from furrow.plans.ingest import CLASS_WIDTH, VALUE_WIDTH, kept_lines
 from furrow.sinks.text import dense_prediction_lines, sparse_prediction_lines, write_text
@@ -310,3 +311,33 @@ def _score_table(spark: SparkSession, data_dir: str, saved: SavedModel, table: s
     else:
         out = score_dense_lines(spark, saved, lines, run)
     return out.select("file_name", "line_no", F.lit(saved.kind).alias("kind"), F.col("prediction").cast("double").alias("prediction"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's means and distribution gap between the labelled lines and the lines to score."""
+    train, _ = L.split_valid(L.parse_labeled_dense(kept_lines(spark, data_dir, "class_lines"), CLASS_WIDTH))
+    query, _ = L.split_valid(L.parse_dense(kept_lines(spark, data_dir, "query_lines"), CLASS_WIDTH))
+    return drift.feature_drift(train, query)
+
+
+def score_with_best_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for query_lines by the classifier that gets the most test lines of class_lines right.
+
+    Naive Bayes, logistic regression and a forest compete, ties going to the first named. Their
+    accuracies are written as a table beside the predictions, and the winner is saved.
+    """
+    run = new_run_dir(spark, "score_with_best_classifier")
+    data = labeled_dense(spark, data_dir, "class_lines", CLASS_WIDTH, run + "/train")
+    train, test = data.where("not test"), data.where("test")
+    models = {
+        "naive_bayes": S.train_naive_bayes(train),
+        "logistic": S.train_logistic(train, NUM_CLASSES),
+        "forest": S.train_forest_classifier(train),
+    }
+    right = F.coalesce(F.avg((F.col("prediction") == F.col("label")).cast("double")), F.lit(0.0)).alias("accuracy")
+    accuracy = {name: S.predict(saved, test).agg(right).first()["accuracy"] for name, saved in models.items()}
+    spark.createDataFrame(list(accuracy.items()), "model string, accuracy double").write.parquet(run + "/accuracy")
+    best = max(accuracy, key=accuracy.get)
+    ModelStore(spark).save(models[best], _class_inputs(data_dir))
+    scored = score_dense_lines(spark, models[best], kept_lines(spark, data_dir, "query_lines"), run)
+    return scored.withColumn("model", F.lit(best)).withColumn("accuracy", F.lit(accuracy[best]))
