@@ -70,7 +70,6 @@ def write_text(lines: DataFrame, path: str) -> None:
 def write_single_text_file(lines: DataFrame, path: str, order_by: str) -> None:
     """Write ``text`` in ``order_by`` order to one file.
 
-    The sort is a range-partitioned global sort; only the final write goes
-    through one task, which is the cost of a single ordered file.
+    One task sorts and writes all lines, which is the cost of a single ordered file.
     """
-    lines.orderBy(order_by).select("text").coalesce(1).write.mode("errorifexists").text(path)
+    lines.repartition(1).sortWithinPartitions(order_by).select("text").write.mode("errorifexists").text(path)
