@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import decontaminate, lines, minhash, mixing, passages, personal, quality, sharding, tokens, vectors
+from furrow.llm import (
+    credentials,
+    decontaminate,
+    lines,
+    minhash,
+    mixing,
+    passages,
+    personal,
+    quality,
+    search,
+    sharding,
+    tokens,
+    vectors,
+    whitening,
+)
 from furrow.workspace import materialize
 
 WORDS = r"[^ \t-\r]+"
@@ -117,3 +131,55 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes or more that the corpus has twice."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     return passages.cut_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 32 components of variance one of every embedding, whose entries are first cut to steps of 1/64.
+
+    ``deviation`` is null beyond 64 bits.
+    """
+    step = lambda c: F.floor(F.greatest(F.least(c.cast("double") * 64, F.lit(2.0**61)), F.lit(-(2.0**61)))) + 1_000_000
+    vectors_ = whitening.usable(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "embedding")
+    rows, fitted = whitening.whiten(vectors_.select("vec_id", F.transform("embedding", step).alias("steps")), "steps")
+    sums = F.lit([str(s) for s in fitted.sums] or [""]).try_cast("array<bigint>")
+    apart = F.zip_with("steps", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(fitted.n)), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.lit([float(e / fitted.variance) for e in fitted.eigenvalues] or [0.0])
+    return rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of secrets in every document.
+
+    The counts and ``base_sha256`` cover what is plain by its form; ``spans`` also lists weak parts in company.
+    """
+    found = credentials.find_secrets(documents(spark, data_dir))
+    kinds = F.array(*map(F.lit, credentials.KINDS))
+    number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    by_place = F.array_sort(
+        F.transform(
+            F.concat("base", "linked"),
+            lambda s: F.struct(s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("order"), s["kind"].alias("kind"), s["end"].alias("end")),
+        )
+    )
+    return found.select(
+        "doc_id",
+        *map(number, credentials.PLAIN),
+        F.sha2(written("base"), 256).alias("base_sha256"),
+        written(by_place).alias("spans"),
+    )
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return search.search(documents(spark, data_dir), items)
