@@ -6,6 +6,8 @@ it knows the longest stretch ending there that any item has, and so which window
 
 from __future__ import annotations
 
+from array import array
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -13,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furrow.llm.batches import keep_rows, texts, with_results
+from furrow.llm.batches import texts, with_results
+from furrow.workspace import materialize
 
 #: Lower-cases A-Z and turns all other ASCII but 0-9 and a-z into blanks.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
-#: Bytes of item texts in one automaton; more items make further passes over the documents.
-ITEM_BYTES = 4 << 20
+#: Bytes of item texts in one automaton, which takes some forty times as much memory; more items make further passes.
+ITEM_BYTES = 2 << 20
+#: Passes in one stage, whose automata are in memory together.
+PASSES = 3
 
 LEAK = T.StructType(
     [
@@ -37,8 +42,8 @@ def words(data: bytes | None) -> list[bytes]:
 class WindowAutomaton:
     """Suffix automaton of several word sequences that reports their windows.
 
-    ``next``, ``link`` and ``length`` are the usual transitions, suffix links and longest lengths.
-    ``windows[state]`` lists (length, items) of the item windows that end every match in the state.
+    While it is built, ``next``, ``link`` and ``length`` hold the usual transitions, suffix links and
+    longest lengths. ``packed`` is what a search needs of it, as plain arrays and dictionaries, a fraction of the size.
     """
 
     def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
@@ -50,21 +55,27 @@ class WindowAutomaton:
             for word in item:
                 last = self._extend(last, word)
         self.shortest = min([window, *(len(item) for _, item in coded)])
+        self.windows = self._windows(coded, window)
+
+    def _windows(self, coded: list[tuple[str, list[int]]], window: int) -> dict[int, tuple]:
+        """For states, (length, items) of the item windows that end every match there."""
         found: dict[int, dict[int, set[str]]] = {}
         for name, item in coded:
             size = min(window, len(item))
-            state = matched = 0
+            state = 0
             for i, word in enumerate(item):
-                state, matched = self.step(state, matched, word)
+                state = self.next[state][word]  # an item is in the automaton from its first word on
                 if i + 1 >= size:
                     at = state
                     while self.length[self.link[at]] >= size:
                         at = self.link[at]
                     found.setdefault(at, {}).setdefault(size, set()).add(name)
-        self.windows: list[tuple] = [()] * len(self.next)
+        windows: dict[int, tuple] = {}
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
             own = tuple((size, tuple(names)) for size, names in found.get(state, {}).items())
-            self.windows[state] = self.windows[self.link[state]] + own
+            if every := windows.get(self.link[state], ()) + own:
+                windows[state] = every
+        return windows
 
     def _add(self, length: int, following: dict, link: int) -> int:
         self.next.append(following)
@@ -95,13 +106,39 @@ class WindowAutomaton:
             self.link[new] = self._split(last, word)
         return new
 
-    def step(self, state: int, matched: int, word: int) -> tuple[int, int]:
-        """State and length of the longest match after one more word."""
-        while state and word not in self.next[state]:
-            state = self.link[state]
-            matched = self.length[state]
-        following = self.next[state].get(word)
-        return (0, 0) if following is None else (following, matched + 1)
+    def packed(self) -> dict:
+        """One following word of each state in arrays, the others in one dictionary, and everything else that ``WindowSearch`` takes."""
+        first = [next(iter(n.items()), (0, 0)) for n in self.next]
+        word, to = (array("i", x) for x in zip(*first))
+        more = {state << 32 | w: t for state, n in enumerate(self.next) if len(n) > 1 for w, t in n.items() if w != word[state]}
+        return {
+            "vocabulary": self.vocabulary,
+            "word": word,
+            "to": to,
+            "more": more,
+            "link": array("i", self.link),
+            "length": array("i", self.length),
+            "windows": self.windows,
+            "shortest": self.shortest,
+        }
+
+
+@dataclass
+class WindowSearch:
+    """Finds the windows of a packed automaton in texts."""
+
+    vocabulary: dict[bytes, int]
+    word: array
+    to: array
+    more: dict[int, int]
+    link: array
+    length: array
+    windows: dict[int, tuple]
+    shortest: int
+
+    def follow(self, state: int, word: int) -> int:
+        """The state after one more word; 0 if there is none."""
+        return self.to[state] if self.word[state] == word else self.more.get(state << 32 | word, 0)
 
     def search(self, text: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word spans (end exclusive, merged) covered by item windows, and the items they come from."""
@@ -115,9 +152,14 @@ class WindowAutomaton:
             start, end = int(gaps[k]), int(gaps[k + 1]) - 1
             state = matched = 0
             for i, word in enumerate(codes[start:end].tolist(), start + 1):
-                state, matched = self.step(state, matched, word)
+                following = self.follow(state, word)
+                while state and not following:
+                    state = self.link[state]
+                    matched = self.length[state]
+                    following = self.follow(state, word)
+                state, matched = following, matched + 1 if following else 0
                 if matched >= self.shortest:
-                    for size, names in self.windows[state]:
+                    for size, names in self.windows.get(state, ()):
                         if size <= matched:
                             items.update(names)
                             while spans and spans[-1][0] >= i - size:
@@ -144,8 +186,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
 
     A window is ``window`` consecutive words of an item, or all words of a shorter one. Items lie
     in hashed groups of about ``ITEM_BYTES``; each is sent to the tasks as one automaton and makes one
-    more pass in the same stage, so the items' size has no limit. Null and empty texts have no
-    words and no leaks; items without words match nothing, and a null item id reads as "null".
+    more pass. After every ``PASSES`` of them the documents are written, so that memory does not grow with
+    the items; time does. Null and empty texts have no words and no leaks; items without words match
+    nothing, and a null item id reads as "null". Very long texts are searched whole.
     """
     named = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("null")).alias("name"), F.col(item_text).alias("body"))
     total = named.agg(F.sum(F.octet_length("body"))).first()[0] or 0
@@ -153,15 +196,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     sent = docs.sparkSession.sparkContext.broadcast
     for group in range(groups):
         rows = named.where(F.pmod(F.xxhash64("name", "body"), F.lit(groups)) == group).collect()
-        automaton = sent(WindowAutomaton([(r.name, words((r.body or "").encode())) for r in rows], window))
+        automaton = sent(WindowAutomaton([(r.name, words((r.body or "").encode())) for r in rows], window).packed())
+        if group and group % PASSES == 0:
+            docs = materialize(docs, "searched")
 
         def prepare(automaton=automaton, first=group == 0):
+            finder = WindowSearch(**automaton.value)
+
             def compute(batch):
                 earlier = [None] * batch.num_rows if first else batch.column("leak").to_pylist()
                 out = []
                 for data, before in zip(texts(batch, text), earlier):
                     found = words(data)
-                    spans, names = automaton.value.search(found)
+                    spans, names = finder.search(found)
                     if before:
                         flat = before["spans"]
                         spans = merged(spans + list(zip(flat[::2], flat[1::2])))

@@ -10,8 +10,6 @@ their place's name.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,14 +29,16 @@ _FACTOR = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(20240608).integers(0, 2**64, 256, dtype=np.uint64)
 
 
-@lru_cache(maxsize=4)
-def _all_powers(factor: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, factor, np.uint64))), dtype=np.uint64)
+#: The longest list of powers so far, for each factor. A plain dictionary travels with the functions that use it.
+_kept: dict[int, np.ndarray] = {}
 
 
 def _powers(factor: int, n: int) -> np.ndarray:
-    """Powers 0 to ``n`` of ``factor``, a part of a longer list that is kept."""
-    return _all_powers(factor, max(1 << n.bit_length(), 2 * SLICE))[: n + 1]
+    """Powers 0 to ``n`` of ``factor``."""
+    if len(_kept.get(factor, ())) <= n:
+        steps = np.full(max(1 << n.bit_length(), 2 * SLICE), factor, np.uint64)
+        _kept[factor] = np.cumprod(np.concatenate((np.ones(1, np.uint64), steps)), dtype=np.uint64)
+    return _kept[factor][: n + 1]
 
 
 def _sliding(best, values: np.ndarray, width: int) -> np.ndarray:
