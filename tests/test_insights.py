@@ -89,6 +89,11 @@ def test_holdout_error_counts_lines_that_the_training_part_knows(spark, data_dir
     assert got["rmse"].value == pytest.approx(np.sqrt(got["mse"].value))
 
 
+def test_factors_beat_the_mean_rating(spark, data_root):
+    got = {r.metric: r.value for r in ratings.holdout_rating_error(spark, os.path.join(data_root, "sf0.01")).collect()}
+    assert got["rmse"] < 0.8 * got["baseline_rmse"]
+
+
 def test_reduced_points_are_uncorrelated_projections(spark, data_dir):
     source = {(r.file_name, r.line_no): r.features for r in ingest.load_dense(spark, data_dir, "point_lines", 6).collect()}
     rows = clustering.reduce_points(spark, data_dir).collect()

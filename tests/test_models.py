@@ -161,6 +161,23 @@ def test_top_k_matches_brute_force_with_ties(spark, monkeypatch, block_rows):
     assert len(got) == 5 * len(q) and R.top_k(qdf, cdf.limit(0), 5).count() == 0
 
 
+@pytest.mark.parametrize("queries, candidates", [(10, 10**8), (10**8, 10), (10**8, 10**6), (3, 3), (0, 0), (10**8, 10**8)])
+def test_few_rows_are_sent_to_score_all_pairs(queries, candidates):
+    tasks = 2000
+    q, c = R.blocks_for(queries, candidates, tasks)
+    assert q * c >= tasks and queries <= q * R.BLOCK_ROWS and candidates <= c * R.BLOCK_ROWS
+    sent = queries * c + candidates * q
+    pairs = max(R.PAIRS * tasks, queries * candidates / R.BLOCK_ROWS**2)
+    needed = 2 * math.sqrt(queries * candidates * pairs)  # no deal into so many pairs sends fewer
+    assert sent <= 1.5 * max(needed, queries + candidates) + (min(queries, candidates) + 1) * R.PAIRS * tasks
+
+
+def test_rows_are_sent_once_for_each_block_of_the_other_side(spark):
+    rows = spark.createDataFrame([(i, [1.0]) for i in range(500)], "id int, features array<float>")
+    query_blocks, candidate_blocks = R.blocks_for(4, 500, 64)
+    assert R.dealt(rows, "c_block", candidate_blocks, "q_block", query_blocks).count() == 500 * query_blocks <= 1000
+
+
 def test_als_rank_one_recommendations(spark):
     rows = [(u, i, (1 + u / 50) * (1 + i / 25)) for u in range(50) for i in range(25)]
     ratings = spark.createDataFrame(rows, "user int, item int, rating double")
