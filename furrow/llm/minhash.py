@@ -237,6 +237,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
-    """The documents of ``docs`` without near-duplicates: one of each group stays, with all its columns."""
-    dropped = near_duplicates(docs, doc_id, text, percent).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped.distinct(), docs[doc_id] == F.col("_dropped"), "left_anti")
+    """The documents of ``docs`` without near-duplicates: one of each group stays, with all its columns.
+
+    Of rows that repeat both id and text one stays. Texts without words and rows without an id all stay.
+    """
+    dropped = near_duplicates(docs, doc_id, text, percent).where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
+    kept = docs.join(dropped, docs[doc_id] == dropped["dropped"], "left_anti")
+    again = docs.groupBy(F.col(f"`{doc_id}`").alias("again")).count().where("count > 1 and again is not null").select("again")
+    again = materialize(again, "repeated-ids")
+    if again.isEmpty():
+        return kept
+    once = kept.join(again, kept[doc_id] == again["again"], "left_anti")
+    return once.union(kept.join(again, kept[doc_id] == again["again"], "left_semi").dropDuplicates([doc_id, text]))

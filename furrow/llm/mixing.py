@@ -16,6 +16,8 @@ from pyspark.sql.window import Window
 
 from furrow.workspace import materialize
 
+#: Words of one part of a shard, some 6 MB of text.
+CHUNK = 1 << 20
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """Targets of sources: ``share`` of all sizes by weight, at most ``most`` times a source's size.
@@ -117,25 +119,33 @@ def split_tree(counts: DataFrame, shards: int, seed: int) -> DataFrame:
     )
 
 
-def plan_mix(
+def plan_mix(docs: DataFrame, source: Column, size: Column, key: Column, weights: Sequence[float], share: float = 1.5, **options) -> DataFrame:
+    """For every row of ``docs`` (as struct ``row``) the copies that the mix takes of it.
+
+    Returns ``row``, ``size``, ``source_size``, ``target``, ``order`` (random, for shuffling within
+    a shard) and ``copies``, an array of ``shard`` and ``take``, the words to take from that copy.
+    A source's copies add up to its target, rounded: it is passed through whole as often as it fits
+    and then once in part, where the last document is taken in part. Rows of null ``key`` are told
+    apart by nothing else than size. An empty table gives an empty result. ``options`` are those of ``_plan``.
+    """
+    return _plan(docs, source, size, key, weights, share, **options)[0]
+
+
+def _plan(
     docs: DataFrame,
     source: Column,
     size: Column,
     key: Column,
     weights: Sequence[float],
-    share: float = 1.5,
+    share: float,
     most: float = 2.0,
     shards: int = 8,
     blocks: int = 256,
     seed: int = 11,
-) -> DataFrame:
-    """For every row of ``docs`` (as struct ``row``) the copies that the mix takes of it.
+) -> tuple[DataFrame, int]:
+    """The planned copies, and the size of all rows together.
 
-    Returns ``row``, ``size``, ``source_size``, ``target``, ``order`` (random, for shuffling within
-    a shard) and ``copies``, an array of ``shard`` and ``take``, the words to take from that copy.
-    A source's copies add up to its target, rounded: it is passed through whole as often as it fits
-    and then once in part, where the last document is taken in part. Rows of null ``key`` are told
-    apart by nothing else than size. An empty table gives an empty result.
+    No source is taken more than ``most`` times; its rows lie in ``blocks`` hashed blocks.
     """
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
@@ -179,20 +189,25 @@ def plan_mix(
     copies = F.transform(
         "shards", lambda s, p: F.struct(s.alias("shard"), F.when(p < F.col("passes"), F.col("size")).otherwise(last).alias("take"))
     )
-    return (
+    planned = (
         rows.withColumn("before", F.sum("size").over(inside) - F.col("size"))
         .join(plan, ["src", "block"])
         .select("row", "size", "source_size", "target", "order", F.filter(copies, lambda c: c["take"] > 0).alias("copies"))
     )
+    return planned, sums.agg(F.sum("words")).first()[0] or 0
 
 
-def mix(docs: DataFrame, source: Column, size: Column, key: Column, weights: Sequence[float], chunks: int = 16, **options) -> DataFrame:
+def mix(
+    docs: DataFrame, source: Column, size: Column, key: Column, weights: Sequence[float], share: float = 1.5, chunk: int = CHUNK, **options
+) -> DataFrame:
     """The mixed documents themselves, with the columns of ``docs``, in shuffled order within each shard.
 
     A document comes once for each copy that the mix takes; a copy of which less than half is
-    wanted is left out, so that texts stay whole. Documents without words are left out.
+    wanted is left out, so that texts stay whole. Documents without words are left out. A shard is
+    shuffled in parts of about ``chunk`` words, however many that makes.
     """
-    planned = plan_mix(docs, source, size, key, weights, **options)
+    planned, total = _plan(docs, source, size, key, weights, share, **options)
+    chunks = 1 + int(total * share) // (chunk * options.get("shards", 8))
     return (
         planned.select("row", "size", "order", F.explode("copies").alias("copy"))
         .where(F.col("copy.take") * 2 >= F.col("size"))
