@@ -40,8 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every copy with its training shard, which its id decides, and its place there."""
-    return sharding.assign_shards(docs, F.col("doc_id"), [1.0] * SHARDS)
+    """Every copy with its number, its training shard and its place there.
+
+    Id and number together decide both, so that copies of a document are spread over the shards.
+    """
+    copies = sharding.number_copies(docs, "doc_id")
+    return sharding.assign_shards(copies, F.concat_ws("#", "doc_id", "copy"), [1.0] * SHARDS)
 
 
 STAGES = [
