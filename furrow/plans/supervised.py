@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from furrow.functions.text import is_test_row
 from furrow.functions.vectors import dense_vector, sparse_vector
+from furrow.operators import calibration as C
 from furrow.operators import metrics as M
 from furrow.operators import supervised as S
 from furrow.operators import drift
+from furrow.operators.backtest import naive_bayes_by_day
 from furrow.operators.models import CLASSIFIERS, ModelStore, SavedModel, load_model
 from furrow.plans.ingest import CLASS_WIDTH, VALUE_WIDTH, kept_lines
 from furrow.sinks.text import dense_prediction_lines, sparse_prediction_lines, write_text
 from furrow.sources import lines as L
-from furrow.sources.tables import table_path
-from furrow.workspace import new_run_dir
+from furrow.sources.tables import read_table, table_path
+from furrow.workspace import materialize, new_run_dir
 
 NUM_CLASSES = 4
 
@@ -291,20 +293,20 @@ def score_saved_model(spark: SparkSession, data_dir: str, model_path: str | None
 
 
 def _stored(spark: SparkSession, data_dir: str, kind: str, table: str) -> SavedModel:
-    from furrow.plans import clustering as C
+    from furrow.plans import clustering
 
-    return C.saved_clustering(spark, data_dir, kind) if kind == "kmeans" else saved_model(spark, data_dir, kind, table)
+    return clustering.saved_clustering(spark, data_dir, kind) if kind == "kmeans" else saved_model(spark, data_dir, kind, table)
 
 
 def _score_table(spark: SparkSession, data_dir: str, saved: SavedModel, table: str) -> DataFrame:
-    from furrow.plans import clustering as C
+    from furrow.plans import clustering
 
     run = new_run_dir(spark, "score_saved_model")
     lines = kept_lines(spark, data_dir, table)
     if saved.kind == "svm":
         out = score_sparse_lines(spark, saved, lines, run)
     elif saved.kind in ("kmeans", "gaussian_mixture"):
-        out = C.score_points(spark, saved, lines, run)
+        out = clustering.score_points(spark, saved, lines, run)
         out = out.select("file_name", "line_no", F.col(out.columns[-1]).cast("double").alias("prediction"))
     elif saved.kind == "als":
         raise ValueError("rating models score (user, item) pairs; use predict_ratings")
@@ -341,3 +343,35 @@ def score_with_best_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     ModelStore(spark).save(models[best], _class_inputs(data_dir))
     scored = score_dense_lines(spark, models[best], kept_lines(spark, data_dir, "query_lines"), run)
     return scored.withColumn("model", F.lit(best)).withColumn("accuracy", F.lit(accuracy[best]))
+
+
+def calibrated_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each query line's probability of each class, as often right as it says.
+
+    Naive Bayes posteriors are mapped to how often they came true on the test lines of class_lines. The
+    model is saved, and the mapping beside it.
+    """
+    run = new_run_dir(spark, "calibrated_class_probabilities")
+    data = labeled_dense(spark, data_dir, "class_lines", CLASS_WIDTH, run + "/train")
+    train = data.where("not test")
+    saved = S.train_naive_bayes(train, labels=class_labels(train))
+    calibration = C.fit(saved, C.raw_probabilities(saved, data.where("test")))
+    path = ModelStore(spark).save(saved, _class_inputs(data_dir))
+    for label, model in zip(saved.labels, calibration):
+        model.save(f"{path}/calibration/{label}")
+    parsed = L.write_parsed(L.parse_dense(kept_lines(spark, data_dir, "query_lines"), CLASS_WIDTH), run + "/parsed")
+    rows = parsed.typed.select("file_name", "line_no", dense_vector(F.col("features")).alias("features"))
+    return C.calibrate(saved, calibration, C.raw_probabilities(saved, rows), ["file_name", "line_no"])
+
+
+def backtest_classifier_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day of deliveries, how well naive Bayes trained on all earlier ones labels that day's new lines.
+
+    A line arrives with its first readable delivery, in UTC.
+    """
+    landed = read_table(spark, data_dir, "class_lines").where("line is not null")
+    first = landed.groupBy("file_name", "line_no", "line").agg(F.min("loaded_at").alias("loaded_at"))
+    lines = first.select("file_name", "line_no", L.strip(F.col("line")).alias("line"), F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int")).alias("day"))
+    valid = L.parse_labeled_dense(lines.where(~L.is_skipped(F.col("line"))), CLASS_WIDTH).where("reason is null")
+    rows = materialize(valid.select("day", "label", "features"), "arrivals")
+    return naive_bayes_by_day(rows, CLASS_WIDTH, class_labels(rows))
