@@ -1,15 +1,16 @@
 """Personal data in texts: strict patterns, and a skip-chain random field for what they miss.
 
 The patterns find e-mail addresses, IP addresses, card and phone numbers. A conditional
-random field then looks at looser pieces of the same text (runs of digits, words with an at
-sign, and parts of the addresses found): neighbours and distant pieces with similar content
-share potentials, and loopy message passing lets a piece that repeats a found one take its label.
+random field then labels looser pieces of the same text (runs of digits, words with an at sign, and
+names from the addresses found) with one of these kinds or none. Neighbours and distant pieces of similar
+content share potentials, and loopy message passing makes repeated pieces agree on one label.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,11 @@ from pyspark.sql import types as T
 from furrow.llm.batches import hashed_sample, texts, with_results
 
 KINDS = ("email", "ip", "card", "phone")
-#: Kind of the spans that the random field adds.
-MENTION = "mention"
+LABELS = ("none", *KINDS)
+#: Kinds of the spans that the random field adds.
+MENTIONS = tuple(f"{kind}_mention" for kind in KINDS)
+#: Yes-or-no features of a piece.
+FORMS = 8
 
 HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -71,12 +75,12 @@ def patterns(text: str) -> list[Span]:
 
 @dataclass
 class Field:
-    """Pieces of one text: ``spans``, whether a pattern ``found`` them, ``features`` and ``edges`` (i, j, distant)."""
+    """Pieces of one text: ``spans``, the label ``found`` for each (0: none), ``forms`` and ``edges`` (i, j, distant)."""
 
     spans: list[tuple[int, int]]
     found: np.ndarray
-    features: np.ndarray
-    edges: list[tuple[int, int, bool]]
+    forms: np.ndarray
+    edges: np.ndarray
 
 
 def content(piece: str) -> str:
@@ -85,15 +89,26 @@ def content(piece: str) -> str:
     return digits[-9:] if 2 * len(digits) > len(piece) else re.sub(r"\W", "", piece.lower())
 
 
+def form(piece: str) -> list[int]:
+    """Yes-or-no features that a piece shares with those of its kind which a pattern rejects, say for a missing plus sign."""
+    digits = sum(map(str.isdigit, piece))
+    parted = re.search("[0-9][^0-9]+[0-9]", piece) is not None
+    return [1, "@" in piece, piece.count(".") == 3, digits == 0, digits < 10, 10 <= digits <= 13, 14 <= digits <= 19, parted]
+
+
 def build_field(text: str, base: list[Span]) -> Field:
+    """The found spans and looser pieces: numbers of seven digits or more, words with an at sign, and names from addresses found.
+
+    Neighbours are joined if they stand close, and each piece with the one before of similar content.
+    """
     names = {content(text[s:e].split("@")[0]) for s, e, kind in base if kind == "email"}
-    covered = []
-    for start, end, _ in base:
+    covered: list[tuple[int, int, int]] = []
+    for start, end, kind in base:
         if covered and start < covered[-1][1]:
-            covered[-1] = (covered[-1][0], max(end, covered[-1][1]))
+            covered[-1] = (covered[-1][0], max(end, covered[-1][1]), covered[-1][2])
         else:
-            covered.append((start, end))
-    starts = [s for s, _ in covered]
+            covered.append((start, end, LABELS.index(kind)))
+    starts = [s for s, *_ in covered]
 
     def is_free(start: int, end: int) -> bool:
         k = bisect_right(starts, end - 1) - 1
@@ -101,75 +116,113 @@ def build_field(text: str, base: list[Span]) -> Field:
 
     loose = [m.span() for m in NUMBER.finditer(text) if is_free(*m.span())]
     taken = {s for s, _ in loose}
-    for m in WORD.finditer(text):
+    for m in WORD.finditer(text) if names or "@" in text else ():
         word = m[0].strip(".,;:!?()[]\"'")
         start = m.start() + m[0].find(word)
         if word and start not in taken and ("@" in word or len(word) > 4 and names and content(word) in names) and is_free(start, start + len(word)):
             loose.append((start, start + len(word)))
-    pieces = sorted([(s, e, True) for s, e in covered] + [(s, e, False) for s, e in loose])
-    features, edges, last = [], [], {}
+    pieces = sorted(covered + [(s, e, 0) for s, e in loose])
+    forms, edges, last = [], [], {}
     for i, (start, end, _) in enumerate(pieces):
         body = text[start:end]
-        digits = sum(map(str.isdigit, body))
-        features.append([1.0, digits / len(body), float("@" in body), float(digits >= 10), float(body[:1] == "+"), float(body.count(".") == 3)])
-        if i and start - pieces[i - 1][1] < 20:
-            edges.append((i - 1, i, False))
+        forms.append(form(body))
         key = content(body.split("@")[0])
-        if last.get(key, i - 1) != i - 1:
-            edges.append((last[key], i, True))
-        elif key in last and not (edges and edges[-1][:2] == (i - 1, i)):
-            edges.append((i - 1, i, True))
+        if key in last:
+            edges.append((last[key], i, 1))
+        if i and start - pieces[i - 1][1] < 20 and last.get(key) != i - 1:
+            edges.append((i - 1, i, 0))
         last[key] = i
-    return Field([p[:2] for p in pieces], np.array([p[2] for p in pieces]), np.array(features).reshape(-1, 6), edges)
+    return Field([p[:2] for p in pieces], np.array([p[2] for p in pieces], int), np.array(forms, float).reshape(-1, FORMS), np.array(edges, int).reshape(-1, 3))
+
 
+@dataclass
+class Weights:
+    """``forms`` has a row for each yes-or-no feature and a column for each label; ``pull`` is how much near and distant pieces want to agree."""
 
-def beliefs(field: Field, weights: np.ndarray, rounds: int = 10) -> np.ndarray:
-    """Log odds that each piece is personal, by loopy sum-product; what patterns found is held at yes.
+    forms: np.ndarray
+    pull: np.ndarray
 
-    ``weights`` has one for each feature, then the couplings of near and of distant pieces.
-    """
-    own = field.features @ weights[:-2]
-    own[field.found] = 30.0
-    into: dict[tuple[int, int], float] = {(a, b): 0.0 for i, j, _ in field.edges for a, b in ((i, j), (j, i))}
-    for _ in range(rounds):
+
+def beliefs(field: Field, weights: Weights, rounds: int = 20) -> np.ndarray:
+    """The probability of every label for each piece, by loopy sum-product; what patterns found is held fast."""
+    own = field.forms @ weights.forms
+    known = field.found > 0
+    own[known] = np.where(np.arange(len(LABELS)) == field.found[known, None], 0.0, -50.0)
+    source = np.concatenate((field.edges[:, 0], field.edges[:, 1]))
+    target = np.concatenate((field.edges[:, 1], field.edges[:, 0]))
+    back = np.roll(np.arange(len(source)), len(field.edges))  # the same edge the other way
+    pull = np.tile(np.expm1(weights.pull[field.edges[:, 2]]), 2)[:, None]
+    sent = np.zeros((len(source), len(LABELS)))
+
+    def totals() -> np.ndarray:
         total = own.copy()
-        for (_, b), m in into.items():
-            total[b] += m
-        sent = {}
-        for i, j, distant in field.edges:
-            pull = np.tanh(weights[-1 if distant else -2])
-            for a, b in ((i, j), (j, i)):
-                message = 2 * np.arctanh(pull * np.tanh((total[a] - into[b, a]) / 2) * 0.999999)
-                sent[a, b] = (message + into[a, b]) / 2
-        if all(abs(sent[k] - into[k]) < 1e-3 for k in sent):
+        np.add.at(total, target, sent)
+        return total
+
+    for _ in range(rounds if len(source) else 0):
+        view = totals()[source] - sent[back]
+        view = np.exp(view - view.max(axis=1, keepdims=True))
+        new = np.log(view.sum(axis=1, keepdims=True) + pull * view)
+        new -= new.mean(axis=1, keepdims=True)
+        settled = np.abs(new - sent).max() < 1e-6
+        sent = new if settled else (new + sent) / 2
+        if settled:
             break
-        into = sent
-    total = own.copy()
-    for (_, b), m in into.items():
-        total[b] += m
-    return total
+    total = totals()
+    total = np.exp(total - total.max(axis=1, keepdims=True))
+    return total / total.sum(axis=1, keepdims=True)
 
 
-def mentions(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
-    """Pieces that the field labels personal and no pattern found; none in a text without found ones."""
-    if not base:
-        return []
+def mentions(text: str, base: list[Span], weights: Weights, least: float = 0.8) -> list[Span]:
+    """Pieces that no pattern found but to which the field gives a personal label with probability ``least`` or more."""
     field = build_field(text, base)
     if field.found.all():
         return []
-    likely = beliefs(field, weights) > np.log(9)
-    return [(s, e, MENTION) for (s, e), new in zip(field.spans, likely & ~field.found) if new]
+    likely = beliefs(field, weights)
+    best = likely[:, 1:].argmax(axis=1)
+    some = np.flatnonzero((field.found == 0) & (likely[np.arange(len(best)), best + 1] >= least))
+    return [(*field.spans[i], MENTIONS[best[i]]) for i in some]
 
 
 def _has_marks(text: str):
     return F.col(text).rlike("[0-9@]")
 
 
-def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = 2000) -> np.ndarray:
+def observed(field: Field) -> np.ndarray:
+    """For each piece its form, how many near and how many distant neighbours have each label, and its own label."""
+    around = np.zeros((len(field.found), 2, len(LABELS)), int)
+    for i, j, distant in field.edges.tolist():
+        around[i, distant, field.found[j]] += 1
+        around[j, distant, field.found[i]] += 1
+    return np.column_stack([field.forms.astype(int), around.reshape(-1, 2 * len(LABELS)), field.found])
+
+
+def fit(rows: np.ndarray, counts: np.ndarray) -> Weights:
+    """Weights that make ``rows`` (see ``observed``), which came ``counts`` times, likely: each label given its piece's form and neighbours.
+
+    A ridge draws them to a prior in which similar pieces agree.
+    """
+    weights, prior = Weights(np.zeros((FORMS, len(LABELS))), np.array([0.2, 3.0])), np.array([0.2, 3.0])
+    if not len(rows):
+        weights.forms[0, 0] = 3.0
+        return weights
+    forms, around, right = rows[:, :FORMS].astype(float), rows[:, FORMS:-1].reshape(len(rows), 2, -1), np.eye(len(LABELS))[rows[:, -1]]
+    share, step = counts / counts.sum(), 1.0
+    for _ in range(2000):
+        score = forms @ weights.forms + np.einsum("d,ndk->nk", weights.pull, around)
+        p = np.exp(score - score.max(axis=1, keepdims=True))
+        off = (right - p / p.sum(axis=1, keepdims=True)) * share[:, None]
+        weights.forms += step * (forms.T @ off - 1e-4 * weights.forms)
+        weights.pull = np.maximum(weights.pull + step * (np.einsum("nk,ndk->d", off, around) - 1e-2 * (weights.pull - prior)), 0)  # neighbours never repel
+    return weights
+
+
+def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = 2000) -> Weights:
     """Weights of the field, by pseudo-likelihood on about ``sample`` texts that hold digits or at signs.
 
-    The patterns' finds are the labels. Each piece is predicted from its own features and from its
-    neighbours' labels, near and distant; only these small rows reach the driver.
+    The patterns' finds are the labels. A piece that looks like them in all but what a pattern insists on is then
+    likely to be of their kind, unless such pieces are mostly something else. Equal pieces are
+    counted by Spark, so that only a small table of forms reaches the driver, however long the texts are.
     """
     chosen = hashed_sample(docs.where(_has_marks(text)).select(F.col(doc_id).alias("id")), "id", sample)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body")).join(F.broadcast(chosen.distinct()), "id")
@@ -179,37 +232,24 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: i
             out = []
             for data in texts(batch, "body"):
                 body = (data or b"").decode()
-                field = build_field(body, patterns(body))
-                around = np.zeros((len(field.found), 2))
-                sign = np.where(field.found, 1.0, -1.0)
-                for i, j, distant in field.edges:
-                    around[i, int(distant)] += sign[j]
-                    around[j, int(distant)] += sign[i]
-                out.append(np.column_stack([field.features, around, field.found])[:200].tolist())
+                seen = Counter(map(tuple, observed(build_field(body, patterns(body))).tolist()))
+                out.append([[*row, n] for row, n in seen.items()])
             return [out]
 
         return compute
 
-    kind = T.ArrayType(T.ArrayType(T.DoubleType()))
-    got = with_results(rows, "body", prepare, [T.StructField("pieces", kind)]).select("id", F.explode("pieces").alias("p")).toArrow().sort_by("id")
-    data = np.array(got["p"].to_pylist(), dtype=float).reshape(got.num_rows, 9)
-    prior = np.array([0, 0, 0, 0, 0, 0, 0.5, 1.0])  # similar pieces agree unless the data speak against it
-    weights = prior.copy()
-    if not len(data):
-        return weights
-    x, y = data[:, :-1], data[:, -1]
-    for _ in range(25):  # Newton's method, with a ridge around the prior
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.eye(x.shape[1])
-        weights += np.linalg.solve(curve, x.T @ (y - p) - (weights - prior))
-    weights[-2:] = np.maximum(weights[-2:], 0)  # neighbours never repel
-    return weights
+    kind = T.ArrayType(T.ArrayType(T.LongType()))
+    each = with_results(rows, "body", prepare, [T.StructField("pieces", kind)]).select(F.explode("pieces").alias("p"))
+    width = FORMS + 2 * len(LABELS) + 1
+    counted = each.groupBy(F.slice("p", 1, width).alias("row")).agg(F.sum(F.get("p", F.lit(width))).alias("n")).toArrow().to_pylist()
+    counted.sort(key=lambda r: r["row"])
+    return fit(np.array([r["row"] for r in counted], int).reshape(-1, width), np.array([r["n"] for r in counted], float))
 
 
-def find_personal_data(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, weights: Weights, text: str = "text") -> DataFrame:
     """``docs`` with ``base`` (pattern spans) and ``added`` (mentions), arrays of ``kind:start:end`` in order.
 
-    Positions count characters, ends exclusive. Null and empty texts have no spans.
+    Positions count characters, ends exclusive. Null and empty texts have no spans; very long ones are read whole.
     """
 
     def prepare():

@@ -112,7 +112,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def number(kind: str) -> Column:
         return F.size(F.filter("base", lambda s: s.startswith(f"{kind}:"))).cast("bigint").alias(f"n_{kind}")
 
-    kinds = F.array(*[F.lit(k) for k in (*personal.KINDS, personal.MENTION)])
+    kinds = F.array(*[F.lit(k) for k in (*personal.KINDS, *personal.MENTIONS)])
     by_place = F.array_sort(
         F.transform(
             F.concat("base", "added"),
@@ -124,6 +124,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(number, personal.KINDS),
         F.sha2(F.array_join("base", ","), 256).alias("base_sha256"),
         F.array_join(F.transform(by_place, lambda s: s["span"]), ",").alias("spans"),
+        F.size(by_place).cast("bigint").alias("n_spans"),
     )
 
 

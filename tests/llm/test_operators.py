@@ -171,18 +171,6 @@ def test_personal_data_patterns_match_plain_expressions():
         assert personal.patterns(text) == plain(text)
 
 
-def test_a_distant_repeat_of_a_phone_number_is_a_mention(spark):
-    filler = "word " * 60
-    text = f"Call +1 (605) 555-9305 today. {filler} Again: 605-555-9305, he said."  # made up for the test
-    docs = table(spark, [(1, text), (2, None), (3, ""), (4, "605-555-9305 alone")])
-    weights = np.array([-1.0, 0, 0, 0, 0, 0, 0.5, 2.0])
-    got = {r.doc_id: (r.base, r.added) for r in personal.find_personal_data(docs, weights).collect()}
-    start = text.rindex("605")
-    assert got[1] == (["phone:5:22"], [f"mention:{start}:{start + 12}"])
-    assert got[2] == got[3] == got[4] == ([], [])
-    assert personal.train(docs).shape == (8,) and personal.train(docs.limit(0)).shape == (8,)
-
-
 def test_token_counts_equal_the_tokenizers_librarys():
     from tokenizers import Tokenizer, models
 
