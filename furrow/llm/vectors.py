@@ -21,23 +21,57 @@ from furrow.workspace import materialize
 
 #: Rows of one filter that are compared with as many others at a time.
 BLOCK = 1000
+#: Scores of vectors against half codes that are held at a time.
+SCORES = 1 << 22
 KEYS = ("label", "width", "filter", "left", "right")
 
 
+def settings(rows: int) -> tuple[int, float]:
+    """How many codes a half needs, and how many caps a vector should lie in, for ``rows`` vectors that may be compared.
+
+    From 50,000 rows on there are more and smaller caps as rows are added, so that a vector meets only a few more
+    others in them. Close vectors are less often in the same small cap, so each lies in more of them.
+    Filters are numbered in 32 bits, which suffices for a billion rows; beyond that, they fill up.
+    """
+    growth = min(max(rows / 50_000, 1), 30_000)
+    return round(64 * growth**0.53), 13 * growth**0.19
+
+
 class ProductCode:
-    """For each rotation, ``codes`` directions in either half; a filter is one of each, its cap ``level`` standard deviations out."""
+    """For each rotation, ``codes`` directions in either half; a filter is one of each.
 
-    def __init__(self, width: int, rotations: int = 8, codes: int = 64, level: float = 3.3, seed: int = 11):
+    All caps are ``level`` standard deviations out, so that a vector lies in ``caps`` of them on average.
+    """
+
+    def __init__(self, width: int, rotations: int = 8, codes: int = 64, caps: float = 13, seed: int = 11):
         random = np.random.default_rng(seed)
-        self.level, self.codes, self.half = level, codes, max(width // 2, 1)
+        self.codes, self.half = codes, max(width // 2, 1)
         self.turns = []
         for _ in range(rotations):
             turn = np.linalg.qr(random.normal(size=(width, width)))[0]
             halves = [random.normal(size=(codes, n)) for n in (self.half, width - self.half)]
             self.turns.append((turn, *(c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300) * np.sqrt(width / 2) for c in halves)))
+        units = random.normal(size=(64, width))
+        self.level = self._level(units / np.linalg.norm(units, axis=1, keepdims=True), caps)
+
+    def _level(self, units: np.ndarray, caps: float) -> float:
+        """How far out caps lie of which ``units`` are in ``caps`` on average, by bisection."""
+        turn, first, second = self.turns[0]
+        turned = units @ turn
+        one, two = turned[:, : self.half] @ first.T, np.sort(turned[:, self.half :] @ second.T, axis=1)
+        low, high = -20.0, 20.0
+        for _ in range(30):
+            level = (low + high) / 2
+            inside = sum(two.shape[1] - np.searchsorted(b, level - a) for a, b in zip(one, two)).sum() / len(units)
+            low, high = (level, high) if inside * len(self.turns) > caps else (low, level)
+        return low
 
     def decode(self, units: np.ndarray) -> list[np.ndarray]:
         """Numbers of all filters that each unit vector passes, ascending; in every rotation at least its best one."""
+        height = max(SCORES // self.codes, 1)
+        return [filters for start in range(0, len(units), height) for filters in self._decode(units[start : start + height])]
+
+    def _decode(self, units: np.ndarray) -> list[np.ndarray]:
         rows, found = [], []
         for number, (turn, first, second) in enumerate(self.turns):
             turned = units @ turn
@@ -65,7 +99,7 @@ def _parts(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return values, np.concatenate(([0], np.cumsum(pc.list_value_length(column).to_numpy())))
 
 
-def _with_filters(rows: DataFrame, rotations: int, codes: int, level: float) -> DataFrame:
+def _with_filters(rows: DataFrame, rotations: int, codes: int, caps: float) -> DataFrame:
     """``rows`` with ``passed``, the filters of each vector; vectors without a direction go."""
 
     def run(batches):
@@ -79,7 +113,7 @@ def _with_filters(rows: DataFrame, rotations: int, codes: int, level: float) ->
                 usable, units = unit_vectors(values[starts[at][:, None] + np.arange(width)])
                 if usable.any():
                     if width not in made:
-                        made[width] = ProductCode(width, rotations, codes, level)
+                        made[width] = ProductCode(width, rotations, codes, caps)
                     for i, filters in zip(at[usable].tolist(), made[width].decode(units)):
                         passed[i] = filters
             full = pa.RecordBatch.from_arrays([*batch.columns, pa.array(passed, pa.list_(pa.int32()))], names=[*batch.schema.names, "passed"])
@@ -157,19 +191,23 @@ def _compare(rows: DataFrame, least: float) -> DataFrame:
 
 
 def similar_vectors(
-    vectors: DataFrame, least: float = 0.93, rotations: int = 8, codes: int = 64, level: float = 3.3, block: int = BLOCK
+    vectors: DataFrame, least: float = 0.93, rotations: int = 8, codes: int | None = None, caps: float | None = None, block: int = BLOCK
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of (vec_id, embedding, label).
 
     Vectors of equal, non-null label and cosine ``least`` or more are linked. Null, zero and
     non-finite vectors stand alone. Equal vectors are compared once and counted by their number. A filter
     that many vectors pass is cut into blocks of ``block`` rows, and every pair of blocks is a piece of
-    work by itself; pieces return counts and one row per vector, never pairs.
+    work by itself; pieces return counts and one row per vector, never pairs. Unless given, ``codes`` and
+    ``caps`` follow the size of the largest label (see ``settings``).
     """
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes but much work: not to be merged
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("id"), "embedding", "label")
     classes = rows.where("label is not null and embedding is not null").groupBy("label", "embedding").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    passed = materialize(_with_filters(classes.repartition(tasks), rotations, codes, level), "passed")
+    if codes is None or caps is None:
+        largest = rows.where("label is not null").groupBy("label").count().agg(F.max("count")).first()[0] or 0
+        codes, caps = settings(largest)
+    passed = materialize(_with_filters(classes.repartition(tasks), rotations, codes, caps), "passed")
     each = passed.withColumn("width", F.size("embedding")).withColumn("filter", F.explode("passed"))
     sizes = passed.select("label", F.size("embedding").alias("width"), F.explode("passed").alias("filter"))
     sizes = sizes.groupBy("label", "width", "filter").agg(F.count("*").alias("n")).where("n > 1")
