@@ -50,7 +50,7 @@ def shards_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = documents(spark, data_dir).select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
-        F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"),
+        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
     placed = sharding.assign_shards(rows, F.col("doc_id"), [1.0] * 8)
