@@ -146,7 +146,8 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     apart = F.zip_with("steps", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(fitted.n)), s))
     deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     explained = F.lit([float(e / fitted.variance) for e in fitted.eigenvalues] or [0.0])
-    return rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+    rows = rows.select("vec_id", deviation.alias("deviation"), "whitened")  # the deviation is computed once for all components
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
         F.lit(fitted.n).cast("bigint").alias("n"),
