@@ -30,7 +30,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from furrow.workspace import input_key, models_root
+from furrow.workspace import input_key, models_root, reraise_unless_missing
 
 MODEL_CLASSES = {
     "logistic": LogisticRegressionModel,
@@ -118,7 +118,8 @@ class ModelStore:
         base = self._dir(kind, inputs)
         try:
             idx = self.spark.read.parquet(base + "/_index")
-        except AnalysisException:  # no model saved yet for this input
+        except AnalysisException as error:  # no model saved yet for this input
+            reraise_unless_missing(error)
             return None
         row = idx.orderBy(F.col("saved_at").desc()).first()
         return None if row is None else row["path"]

@@ -11,6 +11,7 @@ import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 ROOT_NAME = "furrow"
@@ -44,6 +45,12 @@ def input_key(*paths: str) -> str:
     return h[:16]
 
 
+def reraise_unless_missing(error: AnalysisException) -> None:
+    """Lets only "this path does not exist" pass for "nothing written yet"; any other failure is raised again."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def models_root(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/models"
 

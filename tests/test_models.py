@@ -229,3 +229,16 @@ def test_order_ratings_skip_rows_without_ids_or_quantity(spark, scratch):
     spark.createDataFrame(orders, "o_orderkey bigint, o_custkey bigint").write.parquet(scratch + "/orders.parquet")
     got = [tuple(r) for r in order_ratings(spark, scratch).collect()]
     assert got == [(100, 10, 0.5)]
+
+
+def test_only_a_missing_path_reads_as_nothing_written(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    from furrow.operators.models import ModelStore
+
+    store, table = ModelStore(spark, scratch + "/models"), (scratch + "/in",)
+    spark.range(3).write.parquet(*table)
+    assert store.latest("kmeans", table) is None
+    spark.range(3).write.parquet(store._dir("kmeans", table) + "/_index")  # not an index: it lacks the expected columns
+    with pytest.raises(AnalysisException):
+        store.latest("kmeans", table)
