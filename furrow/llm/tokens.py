@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 
-import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -39,6 +38,8 @@ class PieceCounter(dict):
 
     def __init__(self, vocabulary: dict[str, float]):
         super().__init__()
+        import ahocorasick  # needed here alone; the other operators work without it
+
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary.items():
             if piece:
