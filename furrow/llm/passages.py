@@ -222,20 +222,19 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
         )
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    named = materialize(repeated_names(_run(keyed.select("doc", "body"), name, "doc bigint, names array<bigint>")), "repeated")
-    # Texts are bucketed once by their key; the joins below then move only names.
+    # Texts and their repeated names are bucketed once by the text's key; the joins below leave both where they are.
+    named = bucketed(repeated_names(_run(keyed.select("doc", "body"), name, "doc bigint, names array<bigint>")), "doc", "repeated")
     keyed = bucketed(keyed, "doc", "texts")
     repeats = keyed.join(named, "doc").select("doc", "body", "common")
     unsure = materialize(_run(repeats, ends, "doc bigint, open array<bigint>, names array<bigint>"), "ends")
     places = unsure.select(F.explode("open").alias("name")).distinct()
     open_ = unsure.select("doc", F.explode("names").alias("name")).join(places, "name").groupBy("doc").agg(F.collect_set("name").alias("open"))
-    marks = materialize(named.join(open_, "doc", "left"), "marks")
-    tested = keyed.join(marks.where("open is not null"), "doc").select("doc", "body", "common", "open")
+    open_ = materialize(open_, "open")
+    tested = keyed.join(named, "doc").join(open_, "doc").select("doc", "body", "common", "open")
     # Windows inside proven bytes are counted, but only the others ask whether they are repeated.
     windows = _run(tested, compare, "doc bigint, names array<bigint>, all array<bigint>")
-    same = repeated_names(windows, "all").withColumnRenamed("common", "same")
-    marks = materialize(marks.join(same, "doc", "left"), "marks")
-    marked = keyed.join(marks, "doc", "left")
+    same = materialize(repeated_names(windows, "all").withColumnRenamed("common", "same"), "same")
+    marked = keyed.join(named, "doc", "left").join(open_, "doc", "left").join(same, "doc", "left")
     result = f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     none = F.lit(0).cast("bigint")
     whole = marked.where("common is null").select(
