@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.vectors import dense_vector, sparse_vector
 from furrow.operators import clustering as C
+from furrow.operators.density import density_groups
 from furrow.operators.decomposition import loadings_lines, pca_loadings
 from furrow.operators.models import ModelStore, SavedModel, load_model
 from furrow.operators.prepare import unit_length
@@ -182,3 +183,9 @@ def reduce_points(spark: SparkSession, data_dir: str) -> DataFrame:
     out = data.select("file_name", "line_no", along(0).alias("c0"), along(1).alias("c1"))
     write_text(vector_lines(out.withColumn("features", F.array("c0", "c1")), with_label=False), run + "/text")
     return out
+
+
+def point_groups_and_outliers(spark: SparkSession, data_dir: str, radius: float = 5.0, min_neighbours: int = 10) -> DataFrame:
+    """Natural groups of point_lines, their edges, and the outliers that would pull k-means centres away."""
+    run = new_run_dir(spark, "point_groups_and_outliers")
+    return density_groups(points(spark, data_dir, run), ["file_name", "line_no"], POINT_WIDTH, radius, min_neighbours)
