@@ -161,6 +161,20 @@ def test_top_k_matches_brute_force_with_ties(spark, monkeypatch, block_rows):
     assert len(got) == 5 * len(q) and R.top_k(qdf, cdf.limit(0), 5).count() == 0
 
 
+def test_top_k_leaves_out_short_candidates_and_stays_exact(spark, monkeypatch):
+    rnd = np.random.default_rng(5)
+    q, c = rnd.normal(size=(50, 4)), rnd.normal(size=(20_000, 4)) * rnd.lognormal(size=(20_000, 1))
+    looked_at = []
+    monkeypatch.setattr(R, "_kth_bar", lambda scores, k, real=R._kth_bar: looked_at.append(scores.size) or real(scores, k))
+    monkeypatch.setattr(R.np, "flatnonzero", lambda mask, real=np.flatnonzero: looked_at.append(mask.size) or real(mask))
+    ids, best_ids, scores = R._top_k_block(np.arange(50), q, np.full(50, -np.inf), np.arange(20_000), c, 3)
+    monkeypatch.undo()
+    assert sum(looked_at) < 0.5 * len(q) * len(c)
+    exact = q @ c.T
+    assert best_ids.reshape(50, 3).tolist() == np.argsort(-exact, axis=1)[:, :3].tolist()
+    assert np.allclose(scores, np.take_along_axis(exact, best_ids.reshape(50, 3), 1).ravel(), rtol=1e-12)
+
+
 @pytest.mark.parametrize("queries, candidates", [(10, 10**8), (10**8, 10), (10**8, 10**6), (3, 3), (0, 0), (10**8, 10**8)])
 def test_few_rows_are_sent_to_score_all_pairs(queries, candidates):
     tasks = 2000
