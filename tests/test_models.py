@@ -175,6 +175,19 @@ def test_top_k_leaves_out_short_candidates_and_stays_exact(spark, monkeypatch):
     assert np.allclose(scores, np.take_along_axis(exact, best_ids.reshape(50, 3), 1).ravel(), rtol=1e-12)
 
 
+def test_top_k_with_the_longest_candidates_first(spark, monkeypatch):
+    monkeypatch.setattr(R, "LONGEST", 12)
+    monkeypatch.setattr(R, "SEGMENT", 7)
+    rnd = np.random.default_rng(6)
+    q, c = rnd.integers(-3, 4, size=(20, 2)), rnd.integers(-3, 4, size=(90, 2))  # whole numbers: many equal scores
+    qdf = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(q)], "id int, features array<float>")
+    cdf = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(c)], "id int, features array<float>")
+    got = {(r["query"], r["rank"]): (r["candidate"], r["score"]) for r in R.top_k(qdf, cdf, 15).collect()}
+    exact = q @ c.T
+    assert got == {(i, rank): (j, float(exact[i, j])) for i in range(len(q))
+                   for rank, j in enumerate(sorted(range(len(c)), key=lambda j: (-exact[i, j], j))[:15], start=1)}
+
+
 @pytest.mark.parametrize("queries, candidates", [(10, 10**8), (10**8, 10), (10**8, 10**6), (3, 3), (0, 0), (10**8, 10**8)])
 def test_few_rows_are_sent_to_score_all_pairs(queries, candidates):
     tasks = 2000
