@@ -25,6 +25,17 @@ def test_source_lines_skip_blank_comment_null_and_dedupe(spark):
     assert got == {1: "a,b", 5: "user,item,rating", 6: "x"}
 
 
+def test_large_tables_get_more_tasks_and_keep_their_lines(spark, monkeypatch, scratch):
+    from furrow.plans.ingest import kept_lines
+
+    monkeypatch.setattr(L, "TASK_ROWS", 10)
+    raw = lines(spark, [str(i) for i in range(200)])
+    raw.union(raw.limit(50)).write.parquet(scratch + "/rating_lines.parquet")
+    kept = kept_lines(spark, scratch, "rating_lines")
+    assert kept.rdd.getNumPartitions() == 25  # 250 landed rows
+    assert sorted(int(r["line"]) for r in kept.collect()) == list(range(200))
+
+
 def test_labeled_dense_values_and_reasons(spark):
     texts = ["1,0.5,2", "2.0, 3 ,4,", "1,2,,", "1,,2", "1,2,3 # note", "label,f1,f2", "1,2", "1;2;3", "1,x2,3",
              "0,1e2,.5", "1,NaN,2", "1,1d,2"]
