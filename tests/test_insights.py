@@ -47,6 +47,21 @@ def test_rules_and_suggestions_match_enumeration(spark):
     assert {(r.id, r.item): r.confidence for r in I.suggest_items(df, rules, ["id"]).collect()} == pytest.approx(dict(best))
 
 
+def test_baskets_are_never_sent_whole_to_match_rules(spark, scratch, monkeypatch):
+    spark.createDataFrame([(i, ["a", "b", "c"]) for i in range(3)], "id int, items array<string>").write.parquet(scratch + "/baskets")
+    made = [([x], f"item {i}", 0.5 + i / 1000) for i in range(400) for x in "ab"]
+    spark.createDataFrame(made, "antecedent array<string>, consequent string, confidence double").write.parquet(scratch + "/rules")
+    baskets, rules = spark.read.parquet(scratch + "/baskets"), spark.read.parquet(scratch + "/rules")
+    want = {(i, item, confidence) for i in range(3) for _, item, confidence in made}
+    for most, join in ((I.SENT_RULES, "BroadcastHashJoin"), (10, "SortMergeJoin")):
+        monkeypatch.setattr(I, "SENT_RULES", most)
+        found = I.suggest_items(baskets, rules, ["id"])
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        matched = next(line for line in plan.splitlines() if "Join" in line)
+        assert join in matched and "BuildLeft" not in matched  # baskets stand on the left
+        assert {tuple(r) for r in found.select("id", "item", "confidence").collect()} == want
+
+
 def test_similar_items_are_the_greatest_cosines(spark):
     class Model:
         rank = 3
