@@ -62,6 +62,18 @@ def test_baskets_are_never_sent_whole_to_match_rules(spark, scratch, monkeypatch
         assert {tuple(r) for r in found.select("id", "item", "confidence").collect()} == want
 
 
+def test_pairs_pass_by_the_factors_when_scored(spark, scratch):
+    spark.createDataFrame([(u, i, float((u * i) % 5)) for u in range(12) for i in range(9)], "user int, item int, rating double").write.parquet(scratch)
+    rated = spark.read.parquet(scratch)
+    model = R.train_als(rated, 2, 2).model
+    users, items = ({r["id"]: r["features"] for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    scored = R.score_pairs(model, rated)
+    joins = [line for line in scored._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 2 and all("ShuffledHashJoin" in line and "BuildRight" in line for line in joins)  # pairs stand on the left
+    got = {(r["user"], r["item"]): r["score"] for r in scored.collect()}
+    assert got == pytest.approx({(u, i): np.dot(users[u], items[i]) for u in range(12) for i in range(9)}, abs=1e-6)
+
+
 def test_similar_items_are_the_greatest_cosines(spark):
     class Model:
         rank = 3
