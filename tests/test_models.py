@@ -188,6 +188,19 @@ def test_top_k_with_the_longest_candidates_first(spark, monkeypatch):
                    for rank, j in enumerate(sorted(range(len(c)), key=lambda j: (-exact[i, j], j))[:15], start=1)}
 
 
+def test_queries_are_not_sent_to_candidates_too_short_to_count(spark, monkeypatch):
+    monkeypatch.setattr(R, "LONGEST", 10)
+    sent = []
+    monkeypatch.setattr(R, "_best_of_blocks", lambda q, *rest, real=R._best_of_blocks: sent.append(q.count()) or real(q, *rest))
+    angle = np.linspace(0, 1, 200)  # all candidates point much the same way, so that length decides
+    length = np.where(np.arange(200) % 20 == 0, 100.0, 1.0)
+    c = np.column_stack([np.cos(angle), np.sin(angle)]) * length[:, None]
+    cdf = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(c)], "id int, features array<double>")
+    qdf = spark.createDataFrame([(i, [1.0, i / 10]) for i in range(10)], "id int, features array<double>")
+    got = {r["candidate"] for r in R.top_k(qdf, cdf, 5).collect()}
+    assert got <= set(range(0, 200, 20)) and sent[1:] == [0]
+
+
 @pytest.mark.parametrize("queries, candidates", [(10, 10**8), (10**8, 10), (10**8, 10**6), (3, 3), (0, 0), (10**8, 10**8)])
 def test_few_rows_are_sent_to_score_all_pairs(queries, candidates):
     tasks = 2000
