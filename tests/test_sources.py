@@ -36,6 +36,16 @@ def test_large_tables_get_more_tasks_and_keep_their_lines(spark, monkeypatch, sc
     assert sorted(int(r["line"]) for r in kept.collect()) == list(range(200))
 
 
+def test_rated_pairs_of_large_tables_get_more_tasks(spark, monkeypatch):
+    from furrow.plans.ratings import rated_pairs
+
+    monkeypatch.setattr(L, "TASK_ROWS", 10)
+    rows = [(i % 100, i % 50, float(i)) for i in range(250)] + [(7, 8, 1.0), (7, 8, 2.0)]
+    pairs = rated_pairs(spark.createDataFrame(rows, "user int, item int, rating double"))
+    assert pairs.rdd.getNumPartitions() == 26  # 252 ratings
+    assert sorted(map(tuple, pairs.collect())) == sorted({(u, i) for u, i, _ in rows})
+
+
 def test_labeled_dense_values_and_reasons(spark):
     texts = ["1,0.5,2", "2.0, 3 ,4,", "1,2,,", "1,,2", "1,2,3 # note", "label,f1,f2", "1,2", "1;2;3", "1,x2,3",
              "0,1e2,.5", "1,NaN,2", "1,1d,2"]
